@@ -37,7 +37,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     """Parse (line_no, line) into catalogue fields plus `keys` and a `good` flag."""
     keys = F.json_object_keys("line")
     j = F.from_json("line", PRODUCT_FIELDS)
-    asin_type = F.schema_of_variant(F.variant_get(F.try_parse_json("line"), "$.parent_asin"))
+    asin_type = F.schema_of_variant(F.variant_get(F.try_parse_json("line"), "$.parent_asin", "variant"))
     good = keys.isNotNull() & j.parent_asin.isNotNull() & (j.parent_asin != "") & (asin_type == "STRING")
     return lines.select("line_no", "line", keys.alias("keys"), j.alias("j"), F.coalesce(good, F.lit(False)).alias("good"))
 
