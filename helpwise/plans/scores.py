@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -211,13 +213,14 @@ def pseudo_labels(df: DataFrame, id_col: str, score_col: str, min_prob: float =
     neither side is ranked inside one task.
     """
     s = F.col(score_col)
-    side = F.when(s >= F.lit(min_prob), 1).when(s <= F.lit(1 - min_prob), 0)
+    low = round(1.0 - min_prob, 12)
+    side = F.when(s >= F.lit(min_prob), 1).when(s <= F.lit(low), 0)
     d = df.withColumn("pseudo_label", side.cast("int")).where(F.col("pseudo_label").isNotNull())
     counts = {r["pseudo_label"]: r["n"] for r in d.groupBy("pseudo_label").agg(F.count(F.lit(1)).alias("n")).collect()}
     d = d.withColumn("_key", F.when(F.col("pseudo_label") == 1, -s).otherwise(s))
     d = global_row_number(d, ["pseudo_label"], [("_key", False), (id_col, False)], name="_rn")
-    keep = F.when(F.col("pseudo_label") == 1, F.lit(int(counts.get(1, 0) * top_pct))) \
-        .otherwise(F.lit(int(counts.get(0, 0) * top_pct)))
+    keep_pos, keep_neg = (math.floor(round(counts.get(k, 0) * top_pct, 9)) for k in (1, 0))
+    keep = F.when(F.col("pseudo_label") == 1, F.lit(keep_pos)).otherwise(F.lit(keep_neg))
     return d.where(F.col("_rn") <= keep).select(id_col, score_col, "pseudo_label",
                                                 F.lit(float(pseudo_weight)).alias("weight"))
 
@@ -228,7 +231,7 @@ with s as (select sample_id, score, case when score >= 0.9 then 1 when score <=
 r as (select *, row_number() over (partition by side order by case when side = 1 then -score else score end, sample_id) as rn,
              count(*) over (partition by side) as n
       from s where side is not null)
-select sample_id, score, side::int as pseudo_label, 0.3 as weight from r where rn <= floor(n * 0.1)
+select sample_id, score, side::int as pseudo_label, 0.3::double as weight from r where rn <= floor(n * 0.1)
 """
 
 
