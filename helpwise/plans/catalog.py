@@ -12,7 +12,7 @@ from ..operators import labels, profiles, quality, reports
 from ..operators.imputation import fit_group_imputer
 from ..operators.joins import join_null_safe
 from ..sources.products import parsed_lines, read_products as _read_products
-from ..sources.tables import read_table, typed_reviews
+from ..sources.tables import read_table
 from .reviews import KEYS, reviews
 
 
@@ -113,13 +113,20 @@ def imputed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The review fact rows (not written): typed reviews left-joined to imputed products."""
-    r = typed_reviews(reviews(spark, tables_dir))
-    p = imputed_products(spark, tables_dir).select(
+    return fact_rows(reviews(spark, tables_dir), imputed_products(spark, tables_dir))
+
+
+def fact_rows(raw_reviews: DataFrame, products: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Fact rows from raw review rows and imputed products; `carry` raw columns pass through."""
+    carry = carry or []
+    r = _typed_with(raw_reviews, carry)
+    p = products.select(
         "product_id", "product_title", "brand", "category", "price",
         F.col("average_rating").alias("product_avg_rating_meta"),
         F.col("rating_number").alias("product_total_ratings"))
     j = r.join(p, "product_id", "left")
     return j.select(
+        *carry,
         "review_id", "review_text", "star_rating", "helpful_votes", "user_id", "product_id", "ts", "year", "month",
         "product_title", "brand",
         F.coalesce("category", F.lit("Unknown")).alias("category"),
@@ -131,6 +138,18 @@ def review_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _typed_with(raw: DataFrame, carry: list[str]) -> DataFrame:
+    from ..functions.numeric import epoch_ms_to_ts
+
+    ts = epoch_ms_to_ts(F.col("timestamp"))
+    return raw.select(
+        *carry,
+        F.col("asin").alias("review_id"), F.col("text").alias("review_text"),
+        F.col("rating").cast("double").alias("star_rating"), F.col("helpful_vote").cast("bigint").alias("helpful_votes"),
+        "user_id", F.col("parent_asin").alias("product_id"), ts.alias("ts"), F.year(ts).alias("year"),
+        F.month(ts).alias("month"))
+
+
 def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the fact table partitioned by year and month.
 
