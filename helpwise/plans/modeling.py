@@ -263,6 +263,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     if int(sidecar["numFeatures"]) != vector_size(after):
         raise ValueError("sidecar dimension does not match the reloaded model")
     after = after.select("_row", probability_of_one(after).alias("p_after"))
-    rows = before.join(after, "_row").select("review_id", "p_before", "p_after").collect()
+    before.join(after, "_row").select("review_id", "p_before", "p_after").write.mode("overwrite").parquet(
+        f"{out}/comparison")
     d.unpersist()
-    return spark.createDataFrame(rows, "review_id string, p_before double, p_after double")
+    return spark.read.parquet(f"{out}/comparison")
