@@ -267,3 +267,204 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{out}/comparison")
     d.unpersist()
     return spark.read.parquet(f"{out}/comparison")
+
+
+# --- tuning ------------------------------------------------------------------------------
+
+def _cv_scores(configs: list[dict], train: DataFrame, build, k: int, parallelism: int = 4,
+               validation: bool = False) -> DataFrame:
+    """Fit every (config, fold) in parallel driver threads and return held-out (config, fold, label, p) rows.
+
+    Fits are independent Spark jobs, so running a few at once keeps the
+    cluster busy while each one waits on its own stages.
+    """
+    def one(args):
+        ci, fold = args
+        fit_rows = train.where(F.col("fold") != fold)
+        if validation:
+            fit_rows = _gbt_frame(fit_rows)
+        model = build(configs[ci]).fit(fit_rows)
+        held = model.transform(train.where(F.col("fold") == fold))
+        return held.select(F.lit(ci).alias("config"), F.lit(fold).alias("fold"), LABEL,
+                           probability_of_one(held).alias("p"))
+
+    jobs = [(ci, f) for ci in range(len(configs)) for f in range(k)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        frames = list(pool.map(one, jobs))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _fold_table(scores: DataFrame) -> DataFrame:
+    tagged = scores.withColumn("_g", F.concat_ws(":", F.col("config").cast("string"), F.col("fold").cast("string")))
+    a = ev.areas(tagged, "_g", LABEL, "p")
+    parts = F.split("_g", ":")
+    return a.select(parts[0].cast("int").alias("config"), parts[1].cast("int").alias("fold"), "auc_pr")
+
+
+def _leaderboard(spark: SparkSession, folds: DataFrame, configs: list[dict], extra_stats: bool) -> list[dict]:
+    rows = folds.groupBy("config").agg(F.avg("auc_pr").alias("mean_auc_pr"), F.stddev_samp("auc_pr").alias("std_auc_pr"),
+                                       F.min("auc_pr").alias("min_auc_pr"), F.max("auc_pr").alias("max_auc_pr")).collect()
+    stats = {r["config"]: r.asDict() for r in rows}
+    order = sorted(range(len(configs)), key=lambda i: (-(stats[i]["mean_auc_pr"] or 0.0), i))
+    board = []
+    for rank, i in enumerate(order, start=1):
+        s = stats[i]
+        row = {**configs[i], "mean_auc_pr": s["mean_auc_pr"], "std_auc_pr": s["std_auc_pr"]}
+        if extra_stats:
+            row.update(min_auc_pr=s["min_auc_pr"], max_auc_pr=s["max_auc_pr"])
+        row["rank"] = rank
+        board.append(row)
+    return board
+
+
+def tune_logreg_grid(spark: SparkSession, tables_dir: str, k: int = 3, parallelism: int = 4) -> DataFrame:
+    """3-fold grid over hashed features, minimum document frequency and regularisation; best refitted."""
+    out = new_work_dir(spark, "tune_logreg")
+    d = featurized(spark, tables_dir)
+    train, weight = _weighted_train(d.where("split = 'train'"), clamp=None)
+    train = sampling.stratified_kfold(train, LABEL, k, 42, cols=["review_id", "user_id", "ts", "review_text",
+                                                                  "star_rating", "helpful_votes"])
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    configs = [{"num_features": nf, "min_doc_freq": md, "reg_param": rp}
+               for nf in (20000, 50000) for md in (5, 10) for rp in (0.0, 0.01)]
+
+    def build(c):
+        return logreg_pipeline(FAST_NUMERICS, "review_text", LABEL, "weight", c["num_features"], c["min_doc_freq"],
+                               c["reg_param"], 0.0, 100)
+
+    folds = _fold_table(_cv_scores(configs, train, build, k, parallelism))
+    board = _leaderboard(spark, folds, configs, extra_stats=False)
+    best = configs[[i for i, c in enumerate(configs) if c == {kk: board[0][kk] for kk in configs[0]}][0]]
+    best_model = build(best).fit(train)
+    save_model(best_model, f"{out}/best", {"id_col": "review_id", "features_col": "features",
+                                            "numFeatures": best["num_features"] + len(FAST_NUMERICS), **best})
+    train.unpersist()
+    d.unpersist()
+    schema = ("num_features int, min_doc_freq int, reg_param double, mean_auc_pr double, std_auc_pr double, "
+              "rank int")
+    return spark.createDataFrame([(b["num_features"], b["min_doc_freq"], b["reg_param"], b["mean_auc_pr"],
+                                   b["std_auc_pr"], b["rank"]) for b in board], schema)
+
+
+def tune_gbt_grid(spark: SparkSession, tables_dir: str, k: int = 3, parallelism: int = 4) -> DataFrame:
+    """3-fold stratified grid over leaves and learning rate by AUC-PR; best refitted and saved."""
+    out = new_work_dir(spark, "tune_gbt")
+    d = featurized(spark, tables_dir)
+    train, weight = _weighted_train(d.where("split = 'train'"), clamp=(0.1, 10.0))
+    train = sampling.stratified_kfold(train, LABEL, k, 42, cols=["review_id", "user_id", "ts", "review_text",
+                                                                  "star_rating", "helpful_votes"])
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    configs = [{"num_leaves": nl, "learning_rate": lr} for nl in (31, 50, 100) for lr in (0.05, 0.1, 0.15)]
+
+    def build(c):
+        p = {**GBT_PARAMS, **c}
+        return gbt_pipeline(FAST_NUMERICS, LABEL, "weight", p["num_leaves"], p["learning_rate"],
+                            p["min_data_in_leaf"], p["max_iter"], p["bagging_fraction"], p["feature_fraction"],
+                            validation_col="is_val")
+
+    folds = _fold_table(_cv_scores(configs, train, build, k, parallelism, validation=True))
+    board = _leaderboard(spark, folds, configs, extra_stats=True)
+    best = {"num_leaves": board[0]["num_leaves"], "learning_rate": board[0]["learning_rate"]}
+    best_model = build(best).fit(_gbt_frame(train))
+    save_model(best_model, f"{out}/best", {"id_col": "review_id", "features_col": "features",
+                                            "numFeatures": len(FAST_NUMERICS), **best})
+    train.unpersist()
+    d.unpersist()
+    schema = ("num_leaves int, learning_rate double, mean_auc_pr double, std_auc_pr double, min_auc_pr double, "
+              "max_auc_pr double, rank int")
+    return spark.createDataFrame([(b["num_leaves"], b["learning_rate"], b["mean_auc_pr"], b["std_auc_pr"],
+                                   b["min_auc_pr"], b["max_auc_pr"], b["rank"]) for b in board], schema)
+
+
+# --- self-training ---------------------------------------------------------------------------
+
+def arrival_feature_rows(spark: SparkSession, tables_dir: str, kept: DataFrame) -> DataFrame:
+    """Featurise arriving review rows as at training: product side from the fact job, profiles from reviews."""
+    from .catalog import review_fact
+
+    products = imputed_products(spark, tables_dir).select(
+        "product_id", "price", F.col("average_rating").alias("product_avg_rating_meta"))
+    base = fast_feature_rows(review_fact(spark, tables_dir))
+    users = base.groupBy("user_id").agg(F.first("user_review_count").alias("user_review_count"),
+                                        F.first("user_avg_rating").alias("user_avg_rating"))
+    prods = base.groupBy("product_id").agg(F.first("product_review_count").alias("product_review_count"),
+                                           F.first("product_avg_rating").alias("product_avg_rating"))
+    rows = kept.join(products, "product_id", "left").withColumn("price", F.coalesce("price", F.lit(0.0)))
+    w = wordlist_columns(F.col("review_text"))
+    rows = rows.select("*", *[c.alias(n) for n, c in w.items()],
+                       F.length("review_text").cast("int").alias("review_length"),
+                       (F.col("star_rating") - F.lit(3.0)).alias("rating_deviation"))
+    rows = rows.withColumn("review_length_log", F.when(F.col("review_length") > 0,
+                                                       F.log1p(F.col("review_length").cast("double"))).otherwise(0.0))
+    rows = join_null_safe(join_null_safe(rows, users, ["user_id"], "left"), prods, ["product_id"], "left")
+    return rows.withColumn("price_log", F.when(F.col("price") > 0, F.log1p(F.col("price"))))
+
+
+def self_train_gbt(spark: SparkSession, tables_dir: str, rounds: int = 2, min_prob: float = 0.9, top_pct: float = 0.1,
+                   pseudo_weight: float = 0.3, stop_band: tuple[float, float] = (0.80, 0.85)) -> DataFrame:
+    """Self-training rounds: refit on train plus that round's confident pseudo-labels from arriving reviews.
+
+    Each round scores the unlabelled arrivals with the current best model,
+    keeps the most confident rows per side, refits on the original training
+    rows plus those (not cumulative), and keeps the model with the best
+    validation AUC-PR.  It stops when no candidate is confident enough or
+    validation AUC-PR lands in `stop_band`.
+    """
+    from .scores import pseudo_labels
+    from .streams import ingest
+
+    out = new_work_dir(spark, "self_train")
+    d = featurized(spark, tables_dir)
+    train_all, weight = _weighted_train(d.where("split = 'train'"), clamp=(0.1, 10.0))
+    train_all = _gbt_frame(train_all)
+    fit_rows, val_rows = train_all.where(~F.col("is_val")), train_all.where("is_val")
+    unlabelled = arrival_feature_rows(spark, tables_dir, kept_rows_of(spark, ingest(spark, tables_dir, f"{out}/stream")))
+    unlabelled = unlabelled.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(rows):
+        return gbt_pipeline(FAST_NUMERICS, LABEL, "weight", validation_col=None, max_iter=100).fit(rows)
+
+    def val_auc(model):
+        s = model.transform(val_rows)
+        return ev.areas(s.select(F.lit("v").alias("g"), LABEL, probability_of_one(s).alias("p")), "g", LABEL, "p") \
+            .first()["auc_pr"]
+
+    cols = ["review_id", "user_id", "product_id", "review_text", *FAST_NUMERICS, LABEL, "weight"]
+    best = fit(fit_rows)
+    best_auc = val_auc(best)
+    log = [(0, 0, float(best_auc), True)]
+    for r in range(1, rounds + 1):
+        scored = _score_for_pseudo(best, unlabelled)
+        picked = pseudo_labels(scored, "line_no", "p", min_prob, top_pct, pseudo_weight)
+        n = picked.count()
+        if n == 0:
+            log.append((r, 0, None, False))
+            break
+        pseudo = unlabelled.join(picked.select("line_no", F.col("pseudo_label").alias(LABEL),
+                                               F.col("weight")), "line_no")
+        model = fit(fit_rows.select(*cols).unionByName(pseudo.select(*cols)))
+        auc = val_auc(model)
+        improved = auc > best_auc
+        if improved:
+            best, best_auc = model, auc
+        log.append((r, int(n), float(auc), bool(improved)))
+        if stop_band[0] <= auc <= stop_band[1]:
+            break
+    save_model(best, f"{out}/best", {"id_col": "review_id", "features_col": "features", "numFeatures": len(FAST_NUMERICS)})
+    unlabelled.unpersist()
+    d.unpersist()
+    return spark.createDataFrame(log, "round int, pseudo_rows bigint, val_auc_pr double, kept_as_best boolean")
+
+
+def _score_for_pseudo(model, rows: DataFrame) -> DataFrame:
+    s = model.transform(rows)
+    return s.select("line_no", probability_of_one(s).alias("p"))
+
+
+def kept_rows_of(spark: SparkSession, stream_dir: str) -> DataFrame:
+    from ..streaming.ingest import kept_rows
+
+    return kept_rows(spark, stream_dir)
