@@ -94,7 +94,6 @@ def featurize_reviews_full(spark: SparkSession, tables_dir: str, num_features: i
     table = model.transform(d).select("review_id", "split", LABEL, "features")
     table.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
-    from pyspark.ml.functions import vector_to_array  # noqa: F401  (kept local: only used for sizes)
     return stored.select("review_id", "split", LABEL, F.lit(vector_size(stored)).alias("feature_dim"),
                          "features")
 
