@@ -467,3 +467,138 @@ def kept_rows_of(spark: SparkSession, stream_dir: str) -> DataFrame:
     from ..streaming.ingest import kept_rows
 
     return kept_rows(spark, stream_dir)
+
+
+# --- model utilities -------------------------------------------------------------------------
+
+def assemble_numeric(df: DataFrame, columns: list[str], out_col: str = "features") -> DataFrame:
+    """Pack `columns` into one vector; absent columns count as 0 and NULL/NaN values are filled with 0."""
+    from pyspark.ml.feature import VectorAssembler
+
+    d = df
+    for c in columns:
+        d = d.withColumn(f"_{c}_f", F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
+                         if c in df.columns else F.lit(0.0))
+    return VectorAssembler(inputCols=[f"_{c}_f" for c in columns], outputCol=out_col).transform(d) \
+        .drop(*[f"_{c}_f" for c in columns])
+
+
+def numeric_feature_columns(df: DataFrame, label_col: str = LABEL) -> list[str]:
+    """Numeric columns other than the label and names containing '_id', 'text' or 'cleaned'."""
+    numeric = {"int", "bigint", "double", "float", "smallint", "tinyint"}
+    return [c for c, t in df.dtypes if t in numeric and c != label_col
+            and not any(s in c for s in ("_id", "text", "cleaned"))]
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train's numeric column list packed into one vector for train and test rows alike."""
+    from pyspark.ml.functions import vector_to_array
+
+    d = fast_feature_rows(labelled_fact(spark, tables_dir))
+    cols = numeric_feature_columns(d.where("split = 'train'").drop("helpful_votes", "year", "month"))
+    out = assemble_numeric(d, cols)
+    return out.select("review_id", "split", LABEL, F.lit(len(cols)).alias("feature_dim"),
+                      vector_to_array("features").alias("features"))
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named numeric features of the boosted-tree model ranked by importance, and of a numeric-only
+    logistic model ranked by absolute coefficient."""
+    out = new_work_dir(spark, "importance")
+    gbt, _, d = fit_gbt(spark, tables_dir, f"{out}/gbt")
+    imp = gbt.stages[-1].featureImportances.toArray().tolist()
+    train, _ = _weighted_train(d.where("split = 'train'"))
+    lr = logreg_pipeline(FAST_NUMERICS, None, LABEL, "weight").fit(train)
+    coef = lr.stages[-1].coefficients.toArray().tolist()
+    d.unpersist()
+    rows = [("gbt", n, float(v)) for n, v in zip(FAST_NUMERICS, imp)] + \
+           [("logreg", n, abs(float(v))) for n, v in zip(FAST_NUMERICS, coef)]
+    df = spark.createDataFrame(rows, "model string, feature string, importance double")
+    from pyspark.sql import Window
+
+    return df.withColumn("rank", F.row_number().over(Window.partitionBy("model").orderBy(F.desc("importance"),
+                                                                                           "feature")))
+
+
+def extract_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class-1 probability of each test row from the probability vector and, independently, from raw margins."""
+    out = new_work_dir(spark, "extract_probability")
+    model, _, d = fit_gbt(spark, tables_dir, f"{out}/gbt")
+    scored = model.transform(d.where("split = 'test'"))
+    res = scored.select("review_id", probability_of_one(scored).alias("from_probability"), "rawPrediction")
+    margins = res.drop("from_probability")
+    res = res.select("review_id", "from_probability", probability_of_one(margins).alias("from_margins"))
+    res.write.mode("overwrite").parquet(f"{out}/probabilities")
+    d.unpersist()
+    return spark.read.parquet(f"{out}/probabilities")
+
+
+def weak_labels_kmeans(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Two k-means clusters of the standardised numeric features; the cluster with longer reviews is 1."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler
+
+    d = fast_feature_rows(labelled_fact(spark, tables_dir))
+    v = assemble_numeric(d, FAST_NUMERICS, "raw_features")
+    scaled = StandardScaler(inputCol="raw_features", outputCol="features").fit(v).transform(v)
+    clustered = KMeans(k=2, maxIter=20, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled) \
+        .transform(scaled)
+    means = {r["cluster"]: r["m"] for r in clustered.groupBy("cluster").agg(F.avg("review_length").alias("m")).collect()}
+    longer = max(means, key=lambda k: (means[k] or 0.0, -k))
+    return clustered.select("review_id", "user_id", "review_length", "cluster",
+                            F.when(F.col("cluster") == longer, 1).otherwise(0).cast("int").alias("weak_label"))
+
+
+def tfidf_norm_by_label(spark: SparkSession, tables_dir: str, num_features: int = 20000, min_doc_freq: int = 5) -> DataFrame:
+    """Vector size, non-zeros and sparsity of hashed TF-IDF vectors, and per-class token counts and L2 norms.
+
+    Norms and non-zeros are computed with vector-to-array lambdas over the
+    sparse vector's stored values only (``vector_to_array`` keeps the dense
+    layout, so the values are filtered to non-zeros before squaring).
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    df = reviews(spark, tables_dir)
+    d = label_col(df).select(LABEL, F.col("text").alias("review_text"))
+    model = Pipeline(stages=text_stages("review_text", num_features, min_doc_freq)).fit(d)
+    t = model.transform(d)
+    arr = vector_to_array("text_tfidf")
+    nz = F.filter(arr, lambda x: x != 0)
+    t = t.select(LABEL, F.size("_terms").alias("tokens"), F.size(nz).alias("nnz"),
+                 F.sqrt(F.aggregate(nz, F.lit(0.0), lambda a, x: a + x * x)).alias("norm"))
+    g = t.groupBy(LABEL).agg(F.count(F.lit(1)).alias("rows"), F.avg("tokens").alias("mean_tokens"),
+                             F.stddev_samp("tokens").alias("std_tokens"), F.avg("norm").alias("mean_norm"),
+                             F.stddev_samp("norm").alias("std_norm"), F.avg("nnz").alias("mean_nonzeros"))
+    return g.select(F.lit(num_features).alias("vector_size"), LABEL, "rows", "mean_nonzeros",
+                    (F.lit(1.0) - F.col("mean_nonzeros") / F.lit(float(num_features))).alias("sparsity"),
+                    "mean_tokens", "std_tokens", "mean_norm", "std_norm")
+
+
+def stream_score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score each arriving review with the saved boosted-tree model as its micro-batch lands.
+
+    Scores are appended per batch (idempotent on replay) to a prediction
+    table; product attributes and user/product profiles are static tables
+    joined to each batch.
+    """
+    from ..streaming.ingest import FACT_SCHEMA
+    from .streams import ingest
+
+    out = new_work_dir(spark, "score_stream")
+    model_dir = f"{out}/model"
+    fit_gbt(spark, tables_dir, model_dir)[2].unpersist()
+    model, sidecar = load_model(model_dir)
+    stream_dir = ingest(spark, tables_dir, f"{out}/stream")
+
+    def handle(batch, batch_id):
+        rows = arrival_feature_rows(spark, tables_dir, batch)
+        scored = score_frame(model, sidecar, rows).select(
+            "line_no", "review_id", F.coalesce(F.col("probability_helpful"), F.lit(0.5)).alias("probability_helpful"))
+        (scored.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out}/predictions"))
+
+    stream = spark.readStream.schema(FACT_SCHEMA).option("basePath", f"{stream_dir}/fact").parquet(f"{stream_dir}/fact")
+    q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoints/score")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/predictions").select("line_no", "review_id", "probability_helpful")
