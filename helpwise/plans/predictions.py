@@ -14,7 +14,7 @@ def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contract checks of the file against the distinct review ids it should cover."""
+    """Format, completeness, range, uniqueness and coverage checks of the file against the review ids it should cover."""
     expected = read_table(spark, tables_dir, "review_records").select("asin")
     return pr.validate_predictions(predictions(spark, tables_dir).select("review_id", "probability_helpful"), expected)
 
