@@ -7,10 +7,10 @@ Tables are Parquet files or folders named `<table>.parquet` below `tables_dir`:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helpwise.llm import chat, mixing, packing, tokens
+from helpwise.llm import chat, embedding_links, mixing, packing, pii, quality, tokens, topk, toxicity
 from helpwise.llm.vocabulary import default_vocabulary
 
 
@@ -25,6 +25,30 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "offset")
 
 
+def link_near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of embeddings with equal labels and a cosine of 0.93 or more."""
+    return embedding_links.link_embeddings(read_table(spark, tables_dir, "embeddings"), cosine=0.93)
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 highest integer inner products of every twentieth embedding with all others."""
+    return topk.top_inner_products(read_table(spark, tables_dir, "embeddings"), lambda i: i % 20 == 0, k=20, scale=64)
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def find_document_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the fixed patterns' spans, and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit_tagger(docs))
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))
+
+
 def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of sources with weights 3, 1, 2 takes of each document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", mixing.word_count().alias("size"))
@@ -32,6 +56,33 @@ def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def held_out() -> Column:
+    """Every fifth document by checksum of its id: its label is never learnt."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; the model learns from labels outside the held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "quality")
+    model = quality.fit_quality(docs.join(labels, "doc_id"))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def fit_document_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The toxicity model learnt from labels outside the held-out fifth."""
+    return toxicity.fit_toxicity(docs, labels.where(~held_out()))
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; `toxic` is the decision at its language's own threshold."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = fit_document_toxicity(docs, read_table(spark, tables_dir, "labels"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic")
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Digests of the turns and of the trained text, read back from the formatted conversations."""
     formatted = chat.format_conversations(conversations)
