@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from helpwise.session import new_work_dir
 
@@ -16,3 +21,49 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = f"{new_work_dir(df.sparkSession, job)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def map_groups(rows: DataFrame, group: str, run, schema: str) -> DataFrame:
+    """Call `run(frame)` on all rows of each value of `group`, which must be few enough for one task's memory.
+
+    Groups are sorted within their partition and taken one after another from
+    the same stream, so hundreds of thousands of small groups cost little.
+    `run` returns a list of rows in the order of `schema`.
+    """
+    names = [part.split()[0] for part in schema.split(", ")]
+
+    def stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest: list[pd.DataFrame] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            if rest and rest[0][group].iloc[0] == batch[group].iloc[-1]:
+                rest.append(batch)  # still the same group
+                continue
+            frame = pd.concat([*rest, batch], ignore_index=True) if rest else batch
+            values = frame[group].to_numpy()
+            cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1)]
+            out = [row for a, b in zip(cuts, cuts[1:], strict=False) for row in run(frame.iloc[a:b])]
+            rest = [frame.iloc[cuts[-1]:]]
+            yield pd.DataFrame(out, columns=names)
+        if rest:
+            yield pd.DataFrame(run(pd.concat(rest, ignore_index=True)), columns=names)
+
+    return rows.repartition(group).sortWithinPartitions(group).mapInPandas(stream, schema)
+
+
+def in_tiles(rows: DataFrame, group: str, member: str, size: int) -> DataFrame:
+    """Add `tile` so that any two members of a group meet in some tile of at most about 2 * `size` rows.
+
+    A group within `size` is one tile.  A larger one is dealt into parts, and
+    every pair of parts is a tile, as is every part with itself: `alone` is true
+    there.  In the others only rows of different `part` are to be compared, so
+    that each pair is met once.  Groups of one row are left out.
+    """
+    parts = rows.groupBy(group).agg(F.count("*").alias("members")).where("members > 1").select(
+        group, F.ceil(F.col("members") / size).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64(member, F.lit("part")), F.col("parts")).cast("int")
+    dealt = rows.join(parts, group).withColumn("part", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.withColumn("tile", F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other"))).withColumn(
+        "alone", F.col("part") == F.col("other")).drop("parts", "other")

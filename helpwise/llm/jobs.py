@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helpwise.llm import chat, embedding_links, mixing, packing, pii, quality, tokens, topk, toxicity
+from helpwise.llm import chat, embedding_links, mixing, packing, pii, quality, text_links, tokens, topk, toxicity
 from helpwise.llm.vocabulary import default_vocabulary
 
 
@@ -30,6 +30,12 @@ def link_near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embedding_links.link_embeddings(read_table(spark, tables_dir, "embeddings"), cosine=0.93)
 
 
+def link_near_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and classes of documents whose word 5-grams have a Jaccard similarity of 0.8 or more."""
+    links = text_links.link_texts(read_table(spark, tables_dir, "documents"), threshold=0.8, n=5)
+    return links.select("doc_id", "n_links", "class_id", "kept")
+
+
 def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 highest integer inner products of every twentieth embedding with all others."""
     return topk.top_inner_products(read_table(spark, tables_dir, "embeddings"), lambda i: i % 20 == 0, k=20, scale=64)
