@@ -50,7 +50,8 @@ def find_document_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the fixed patterns' spans, and all spans."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = pii.find_personal_data(docs, pii.fit_tagger(docs))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+    kinds = F.col("base")["kind"]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(F.col("spans")).alias("spans"))
 
@@ -82,11 +83,12 @@ def fit_document_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Toxici
 
 
 def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity score of every document; `toxic` is the decision at its language's own threshold."""
+    """Toxicity score of every document; `rejected` is the decision at its language's own threshold."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     model = fit_document_toxicity(docs, read_table(spark, tables_dir, "labels"))
     return toxicity.score_toxicity(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.col("toxic").alias("rejected"))
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
