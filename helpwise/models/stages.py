@@ -72,24 +72,62 @@ def depth_for_leaves(num_leaves: int) -> int:
 def gbt_pipeline(numerics: list[str], label_col: str, weight_col: str, num_leaves: int = 50,
                  learning_rate: float = 0.05, min_data_in_leaf: int = 50, max_iter: int = 500,
                  bagging_fraction: float = 0.8, feature_fraction: float = 0.8,
-                 validation_col: str | None = None, seed: int = 42) -> Pipeline:
-    extra = {"validationIndicatorCol": validation_col, "validationTol": 0.0} if validation_col else {}
+                 seed: int = 42) -> Pipeline:
     gbt = GBTClassifier(featuresCol="features", labelCol=label_col, weightCol=weight_col, maxIter=max_iter,
                         stepSize=learning_rate, maxDepth=depth_for_leaves(num_leaves),
                         minInstancesPerNode=min_data_in_leaf, subsamplingRate=bagging_fraction,
-                        featureSubsetStrategy=str(feature_fraction), seed=seed, **extra)
+                        featureSubsetStrategy=str(feature_fraction), seed=seed)
     return Pipeline(stages=[*numeric_stages(numerics, "features"), gbt])
 
 
-def probability_of_one(df: DataFrame, prob_col: str = "probability", raw_col: str = "rawPrediction") -> Column:
+def best_round(losses: list[float], patience: int) -> tuple[int, bool]:
+    """The round (from 1) of lowest loss before `patience` rounds pass without a better one, and whether they passed."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def fit_gbt_with_patience(train: DataFrame, numerics: list[str], label_col: str, weight_col: str, validation_col: str,
+                          max_iter: int = 500, patience: int = 50, **params) -> PipelineModel:
+    """Boosted trees with as many rounds as serve the validation rows best.
+
+    Trees grow on the rows outside validation until `patience` rounds bring no
+    lower validation loss or `max_iter` is reached; the model is then cut back
+    to its best round.  Rounds are the same however many are asked for, so the
+    number is found with a few growing fits.
+    """
+    grow, held = train.where(~F.col(validation_col)), train.where(F.col(validation_col))
+    rounds = min(max_iter, patience + 10)
+    while True:
+        model = gbt_pipeline(numerics, label_col, weight_col, max_iter=rounds, **params).fit(grow)
+        ready = PipelineModel(model.stages[:-1]).transform(held)
+        best, settled = best_round(model.stages[-1].evaluateEachIteration(ready), patience)
+        if settled or rounds == max_iter:
+            break
+        rounds = min(max_iter, 2 * rounds)
+    return model if best == rounds else gbt_pipeline(numerics, label_col, weight_col, max_iter=best, **params).fit(grow)
+
+
+def probability_of_one(df: DataFrame, prob_col: str = "probability", raw_col: str = "rawPrediction",
+                       logistic: bool = False) -> Column:
     """Class-1 probability: element 1 of the probability vector (element 0 if it has one element);
-    without one, the sigmoid of a single margin or the softmax of two."""
+    without one, the sigmoid of a single margin or the softmax of two.
+
+    A logistic regression's two margins are -m and m with m the log odds; set
+    `logistic` for those, since a softmax would count m twice.
+    """
     if prob_col in df.columns:
         arr = vector_to_array(F.col(prob_col))
         return F.when(F.size(arr) >= 2, arr[1]).otherwise(arr[0])
     arr = vector_to_array(F.col(raw_col))
     one = F.lit(1.0) / (F.lit(1.0) + F.exp(-arr[0]))
     two = F.lit(1.0) / (F.lit(1.0) + F.exp(arr[0] - arr[1]))
+    if logistic:
+        two = F.lit(1.0) / (F.lit(1.0) + F.exp(-arr[1]))
     return F.when(F.size(arr) >= 2, two).otherwise(one)
 
 

@@ -4,8 +4,7 @@ Joins are written as plain equi-joins and left to adaptive execution: a side
 whose shuffle output is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``
 is broadcast at run time (its size is measured, not guessed), and otherwise a
 sort-merge join is used, with skewed partitions (a hot product or category)
-split by the skew-join rule.  Only tables whose size is checked here are
-broadcast by hint.
+split by the skew-join rule.
 """
 
 from __future__ import annotations
@@ -15,9 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count for which a side is broadcast by hint after a count.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Equi-join on `keys` where NULL matches NULL; the key columns appear once."""
@@ -30,9 +26,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     if how in ("left", "inner", "left_outer"):
         return out.drop(*[f"_r_{k}" for k in keys])
     return out
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast-hint `df` only after counting it under `max_rows`; else leave it to the planner."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -7,7 +7,7 @@ kind) table:
 * ``valence`` tokens carry a signed valence;
 * a ``booster`` among the three preceding tokens adds its scale (damped by
   distance) in the direction of the valence;
-* a ``negation`` among the three preceding tokens multiplies by its factor;
+* a ``negation`` among the three preceding tokens multiplies by its factor (the nearest one counts);
 * a word written in capitals inside mixed-case text is emphasised;
 * a ``contrast`` word damps what comes before it and strengthens what comes
   after it by its weight;
@@ -56,17 +56,15 @@ def add_sentiment(df: DataFrame, text_col: str, lex: dict[str, dict[str, float]]
     position rules then only index those arrays.
     """
     val, boost, neg, con = (_map(lex.get(k, {})) for k in ("valence", "booster", "negation", "contrast"))
-    contrast_words = list(lex.get("contrast", {}).items())
-    c_weight = contrast_words[0][1] if contrast_words else 0.0
-    neg_factor = next(iter(lex.get("negation", {}).values()), -0.74)
     raw = F.coalesce(F.col(text_col), F.lit(""))
     d = df.withColumn("_raw", raw)
     d = d.withColumn("_toks", F.filter(F.split("_raw", r"[^\p{L}\p{N}'_]+"), lambda t: t != ""))
     d = d.withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
     d = d.withColumn("_val", F.transform("_low", lambda t: F.try_element_at(val, t)))
     d = d.withColumn("_bst", F.transform("_low", lambda t: F.coalesce(F.try_element_at(boost, t), F.lit(0.0))))
-    d = d.withColumn("_neg", F.transform("_low", lambda t: F.map_contains_key(neg, t)))
+    d = d.withColumn("_neg", F.transform("_low", lambda t: F.try_element_at(neg, t)))
     d = d.withColumn("_cpos", F.array_position(F.transform("_low", lambda t: F.map_contains_key(con, t)), True))
+    d = d.withColumn("_cw", F.try_element_at(con, F.get("_low", (F.col("_cpos") - 1).cast("int"))))
     d = d.withColumn("_caps", F.transform("_toks", lambda t: (t == F.upper(t)) & (t != F.lower(t))))
     d = d.withColumn("_mixed", F.col("_raw") != F.upper(F.col("_raw")))
 
@@ -74,18 +72,18 @@ def add_sentiment(df: DataFrame, text_col: str, lex: dict[str, dict[str, float]]
         sign = F.signum(base)
         caps = F.when(F.col("_mixed") & F.element_at("_caps", i + 1), sign * F.lit(CAPS_EMPHASIS)).otherwise(F.lit(0.0))
         boosts = F.lit(0.0)
-        negated = F.lit(False)
+        factor = F.lit(None).cast("double")
         for j in (1, 2, 3):
             ok = i >= j
             b = F.when(ok, F.element_at("_bst", F.greatest(i + 1 - j, F.lit(1)))).otherwise(F.lit(0.0))
             boosts = boosts + sign * b * F.lit(1.0 - 0.05 * (j - 1))
-            negated = negated | (ok & F.element_at("_neg", F.greatest(i + 1 - j, F.lit(1))))
+            factor = F.coalesce(factor, F.when(ok, F.element_at("_neg", F.greatest(i + 1 - j, F.lit(1)))))
         v = base + caps + boosts
-        v = F.when(negated, v * F.lit(neg_factor)).otherwise(v)
+        v = v * F.coalesce(factor, F.lit(1.0))
         pos = i + 1
         c = F.col("_cpos")
-        return (F.when(c == 0, v).when(pos < c, v * F.lit(1.0 - c_weight))
-                .when(pos > c, v * F.lit(1.0 + c_weight)).otherwise(v))
+        return (F.when(c == 0, v).when(pos < c, v * (F.lit(1.0) - F.col("_cw")))
+                .when(pos > c, v * (F.lit(1.0) + F.col("_cw"))).otherwise(v))
 
     d = d.withColumn("_vals", F.transform("_val", word_value))
     d = d.withColumn("_present", F.filter("_vals", lambda v: v.isNotNull()))
@@ -104,7 +102,7 @@ def add_sentiment(df: DataFrame, text_col: str, lex: dict[str, dict[str, float]]
                  F.when(blank, F.lit(0.0)).otherwise(F.col("_p") / total).alias("pos"),
                  F.when(blank, F.lit(1.0)).otherwise(F.col("_u") / total).alias("neu"),
                  F.when(blank, F.lit(0.0)).otherwise(F.col("_n") / total).alias("neg"))
-    return d.drop("_raw", "_toks", "_low", "_val", "_bst", "_neg", "_cpos", "_caps", "_mixed", "_vals", "_present",
+    return d.drop("_raw", "_toks", "_low", "_val", "_bst", "_neg", "_cpos", "_cw", "_caps", "_mixed", "_vals", "_present",
                   "_s", "_p", "_n", "_u")
 
 

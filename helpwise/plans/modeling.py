@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_div
 from ..functions.text import wordlist_columns
-from ..models.stages import (FAST_NUMERICS, depth_for_leaves, gbt_pipeline, load_model, logreg_pipeline,
+from ..models.stages import (FAST_NUMERICS, depth_for_leaves, fit_gbt_with_patience, load_model, logreg_pipeline,
                              numeric_stages, probability_of_one, save_model, text_stages, vector_size)
 from ..operators import evaluation as ev
 from ..operators import labels, quality, sampling
 from ..operators.joins import join_null_safe
 from ..session import new_work_dir
-from ..sources.sinks import read_record, write_record
+from ..sources.sinks import CSV_OPTIONS, read_record, write_record
 from .catalog import fact_rows, imputed_products
 from .reviews import label_col, reviews
 
@@ -180,8 +180,7 @@ def fit_gbt(spark: SparkSession, tables_dir: str, out_dir: str, params: dict | N
         raise ValueError("training labels must be 0 or 1 with both classes present")
     train, weight = _weighted_train(train, clamp=(0.1, 10.0))
     train = _gbt_frame(train)
-    model = gbt_pipeline(FAST_NUMERICS, LABEL, "weight", p["num_leaves"], p["learning_rate"], p["min_data_in_leaf"],
-                         p["max_iter"], p["bagging_fraction"], p["feature_fraction"], validation_col="is_val").fit(train)
+    model = fit_gbt_with_patience(train, FAST_NUMERICS, LABEL, "weight", "is_val", **p)
     test = d.where("split = 'test'")
     scored = model.transform(test)
     dim = vector_size(scored)
@@ -238,9 +237,9 @@ def score_reviews(spark: SparkSession, tables_dir: str, model_dir: str | None =
     start = time.time()
     test = d.where("split = 'test'")
     preds = score_frame(model, sidecar, test).select("review_id", "probability_helpful")
-    preds.write.mode("overwrite").option("header", True).csv(f"{out}/predictions")
-    stored = (spark.read.schema("review_id string, probability_helpful double").option("header", True)
-              .csv(f"{out}/predictions"))
+    preds.write.parquet(f"{out}/rows")
+    stored = spark.read.parquet(f"{out}/rows")
+    stored.write.options(**CSV_OPTIONS).csv(f"{out}/predictions")
     from ..operators.predictions import validate_predictions
 
     validate_predictions(stored, test.select("review_id")).write.mode("overwrite").json(f"{out}/validation")
@@ -282,7 +281,7 @@ def _cv_scores(configs: list[dict], train: DataFrame, build, k: int, parallelism
         fit_rows = train.where(F.col("fold") != fold)
         if validation:
             fit_rows = _gbt_frame(fit_rows)
-        model = build(configs[ci]).fit(fit_rows)
+        model = build(configs[ci])(fit_rows)
         held = model.transform(train.where(F.col("fold") == fold))
         return held.select(F.lit(ci).alias("config"), F.lit(fold).alias("fold"), LABEL,
                            probability_of_one(held).alias("p"))
@@ -332,12 +331,12 @@ def tune_logreg_grid(spark: SparkSession, tables_dir: str, k: int = 3, paralleli
 
     def build(c):
         return logreg_pipeline(FAST_NUMERICS, "review_text", LABEL, "weight", c["num_features"], c["min_doc_freq"],
-                               c["reg_param"], 0.0, 100)
+                               c["reg_param"], 0.0, 100).fit
 
     folds = _fold_table(_cv_scores(configs, train, build, k, parallelism))
     board = _leaderboard(spark, folds, configs, extra_stats=False)
     best = configs[[i for i, c in enumerate(configs) if c == {kk: board[0][kk] for kk in configs[0]}][0]]
-    best_model = build(best).fit(train)
+    best_model = build(best)(train)
     save_model(best_model, f"{out}/best", {"id_col": "review_id", "features_col": "features",
                                             "numFeatures": best["num_features"] + len(FAST_NUMERICS), **best})
     train.unpersist()
@@ -359,15 +358,12 @@ def tune_gbt_grid(spark: SparkSession, tables_dir: str, k: int = 3, parallelism:
     configs = [{"num_leaves": nl, "learning_rate": lr} for nl in (31, 50, 100) for lr in (0.05, 0.1, 0.15)]
 
     def build(c):
-        p = {**GBT_PARAMS, **c}
-        return gbt_pipeline(FAST_NUMERICS, LABEL, "weight", p["num_leaves"], p["learning_rate"],
-                            p["min_data_in_leaf"], p["max_iter"], p["bagging_fraction"], p["feature_fraction"],
-                            validation_col="is_val")
+        return lambda rows: fit_gbt_with_patience(rows, FAST_NUMERICS, LABEL, "weight", "is_val", **{**GBT_PARAMS, **c})
 
     folds = _fold_table(_cv_scores(configs, train, build, k, parallelism, validation=True))
     board = _leaderboard(spark, folds, configs, extra_stats=True)
     best = {"num_leaves": board[0]["num_leaves"], "learning_rate": board[0]["learning_rate"]}
-    best_model = build(best).fit(_gbt_frame(train))
+    best_model = build(best)(_gbt_frame(train))
     save_model(best_model, f"{out}/best", {"id_col": "review_id", "features_col": "features",
                                             "numFeatures": len(FAST_NUMERICS), **best})
     train.unpersist()
@@ -424,7 +420,9 @@ def self_train_gbt(spark: SparkSession, tables_dir: str, rounds: int = 2, min_pr
     unlabelled = unlabelled.persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(rows):
-        return gbt_pipeline(FAST_NUMERICS, LABEL, "weight", validation_col=None, max_iter=100).fit(rows)
+        held = val_rows.select(*cols).withColumn("is_val", F.lit(True))
+        rows = rows.select(*cols).withColumn("is_val", F.lit(False)).unionByName(held)
+        return fit_gbt_with_patience(rows, FAST_NUMERICS, LABEL, "weight", "is_val", **GBT_PARAMS)
 
     def val_auc(model):
         s = model.transform(val_rows)
@@ -593,7 +591,7 @@ def stream_score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     def handle(batch, batch_id):
         rows = arrival_feature_rows(spark, tables_dir, batch)
         scored = score_frame(model, sidecar, rows).select(
-            "line_no", "review_id", F.coalesce(F.col("probability_helpful"), F.lit(0.5)).alias("probability_helpful"))
+            "line_no", "review_id", "probability_helpful")
         (scored.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out}/predictions"))
 

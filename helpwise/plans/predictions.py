@@ -32,10 +32,9 @@ def clean_prediction_file(spark: SparkSession, tables_dir: str, strategy: str =
 
     out = out_dir or new_work_dir(spark, "clean_predictions")
     raw = predictions(spark, tables_dir)
-    kept = pr.dedupe_predictions(raw, strategy)
-    write_csv_ordered(kept, f"{out}/cleaned", "row_no")
-    stored = (spark.read.schema("review_id string, probability_helpful double, row_no long")
-              .option("header", True).csv(f"{out}/cleaned"))
+    pr.dedupe_predictions(raw, strategy).write.parquet(f"{out}/rows")
+    stored = spark.read.parquet(f"{out}/rows")
+    write_csv_ordered(stored, f"{out}/cleaned", "row_no")
     check = pr.validate_predictions(stored.select("review_id", "probability_helpful"), raw.select("review_id"))
     check.write.mode("overwrite").json(f"{out}/validation")
     before, after = raw.count(), stored.count()
