@@ -65,7 +65,7 @@ def pack_sequences(docs: DataFrame, vocabulary_path: str, length: int = 1024, te
     # One row per task of the first pass, whatever the number of documents.
     totals = encoded.groupBy("part").agg(F.sum("tokens").alias("total"))
     before = totals.select("part", (F.sum("total").over(W.orderBy("part")) - F.col("total")).alias("before"))
-    placed = encoded.join(before, "part").withColumn("at", F.col("before") + F.col("part_start"))
+    placed = encoded.join(F.broadcast(before), "part").withColumn("at", F.col("before") + F.col("part_start"))
 
     first, last = F.floor(F.col("at") / length), F.floor((F.col("at") + F.col("tokens") - 1) / length)
 
