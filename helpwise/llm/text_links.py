@@ -28,7 +28,7 @@ BANDS, ROWS = 20, 7  # a pair at the threshold of 0.8 shares a band with probabi
 STEP = 20  # MinHash values compared at a time
 TOLERANCE = 1e-3
 TILE = 512
-MEMORY = 500_000
+MEMORY = 250_000
 
 _draw = np.random.default_rng(29)
 FACTORS = _draw.integers(1, 2 ** 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
@@ -195,7 +195,7 @@ def link_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5, text: str =
         for batch in batches:
             yield pd.Series([np.unique(shingles(t, n, numbers)).tobytes() for t in batch], dtype=object)
 
-    grouped = texts.join(groups, "node").dropDuplicates(["node"]).select("node", "component", grams("text").alias("grams"))
+    grouped = possible_members(texts, groups).join(groups, "node").dropDuplicates(["node"]).select("node", "component", grams("text").alias("grams"))
     grouped = stored(grouped.join(copies.select("node", "copies"), "node"), "text-links")
 
     def verify(frame: pd.DataFrame) -> list[tuple]:
@@ -222,6 +222,22 @@ def link_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5, text: str =
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))
 
 
+def possible_members(rows: DataFrame, members: DataFrame, words: int = 2 ** 20) -> DataFrame:
+    """The rows whose node may be in `members`: all that are, and few others.
+
+    The members set bits in a table of at most `words` 64-bit numbers, which
+    therefore can be broadcast at any input size.  The more members there are,
+    the more other rows pass; the join that follows removes those.
+    """
+    place = F.xxhash64("node")
+    word, bit = F.pmod(place, F.lit(words)), F.pmod(F.shiftright(place, 24), F.lit(64)).cast("int")
+    table = (members.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("set"))
+             .groupBy("word").agg(F.bit_or("set").alias("set")))
+    return (rows.withColumn("word", word).withColumn("bit", bit).join(F.broadcast(table), "word")
+            .where(F.call_function("shiftrightunsigned", "set", "bit").bitwiseAND(F.lit(1)) == 1)
+            .select(*rows.columns))
+
+
 def drop_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """`docs` with one document of each class of near copies: the one with the smallest id.
 
