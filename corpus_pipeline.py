@@ -31,8 +31,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind; n_chars follows the new text."""
     rows = docs.select(F.struct("*").alias("row"), "text")
-    masked = pii.mask_personal_data(pii.find_personal_data(rows, pii.fit_tagger(docs)))
-    changed = {"text": F.col("text"), "n_chars": F.coalesce(F.length("text").cast("long"), F.col("row.n_chars"))}
+    masked = pii.find_personal_data(rows, pii.fit_tagger(docs))
+    changed = {"text": F.col("masked"), "n_chars": F.coalesce(F.length("masked").cast("long"), F.col("row.n_chars"))}
     return masked.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 

@@ -295,6 +295,18 @@ def merged(base: list[Span], more: list[Span], text: str) -> list[Span]:
     return ordered(base)
 
 
+def mask(text: str | None, spans: list[Span]) -> str | None:
+    """`text` with every span replaced by its kind; of overlapping spans the first one's kind."""
+    if not spans:
+        return text
+    parts, at = [], 0
+    for kind, start, end in spans:
+        if start >= at:
+            parts += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def fit_tagger(docs: DataFrame, text: str = "text", max_texts: int = 2000) -> SpanTagger:
     """Train a tagger on at most `max_texts` texts, labelled by the fixed patterns and chosen by hash."""
     able = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("@|[0-9]{4}"))
@@ -305,39 +317,24 @@ def fit_tagger(docs: DataFrame, text: str = "text", max_texts: int = 2000) -> Sp
 
 
 def find_personal_data(docs: DataFrame, tagger: SpanTagger, text: str = "text") -> DataFrame:
-    """Add `base` and `spans` to `docs`: arrays of (kind, start, end) in code points.
+    """Add `base` and `spans` to `docs`, arrays of (kind, start, end) in code points, and the `masked` text.
 
     `base` holds the fixed patterns' spans, `spans` these and what the tagger
-    adds.  Null and empty texts have none.  Whole texts are read.
+    adds.  `masked` has every span replaced by its kind in square brackets.  Null
+    and empty texts have no spans and stay as they are.  Whole texts are read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     one = "array<struct<kind:string,start:int,end:int>>"
 
-    @F.pandas_udf(f"base {one}, spans {one}")
+    @F.pandas_udf(f"base {one}, spans {one}, masked string")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t or "" for t in batch]
             base = [pattern_spans(t) for t in texts]
             every = [merged(b, m, t) for b, m, t in zip(base, tagged_spans(shared.value, texts), texts, strict=True)]
             rows = [[[{"kind": k, "start": s, "end": e} for k, s, e in x] for x in side] for side in (base, every)]
-            yield pd.DataFrame({"base": pd.Series(rows[0], dtype=object), "spans": pd.Series(rows[1], dtype=object)})
-
-    kept = [c for c in docs.columns if c not in ("base", "spans")]
-    return docs.select(*kept, found(F.col(text)).alias("found")).select(*kept, "found.base", "found.spans")
-
-
-def mask_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
-    """Replace every span in `text` by its kind in square brackets; overlapping spans by the first one's kind."""
-    @F.pandas_udf("string")
-    def masked(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for t, own in zip(texts, found, strict=True):
-            parts, at = [], 0
-            for s in own if t else ():
-                if s["start"] >= at:
-                    parts += [t[at:s["start"]], f"[{s['kind'].upper()}]"]
-                at = max(at, s["end"])
-            out.append("".join([*parts, t[at:]]) if parts else t)
-        return pd.Series(out, dtype=object)
-
-    return docs.withColumn(text, masked(text, spans))
+            yield pd.DataFrame({"base": pd.Series(rows[0], dtype=object), "spans": pd.Series(rows[1], dtype=object),
+                                "masked": pd.Series([mask(t, own) for t, own in zip(batch, every, strict=True)], dtype=object)})
+
+    kept = [c for c in docs.columns if c not in ("base", "spans", "masked")]
+    return docs.select(*kept, found(F.col(text)).alias("found")).select(*kept, "found.*")

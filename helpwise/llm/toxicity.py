@@ -25,7 +25,7 @@ DIM = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 # Words that one worker remembers the vectors of; a full memory starts afresh.
-MEMORY = 400_000
+MEMORY = 250_000
 # Words that go through the filters at once.
 CHUNK = 60_000
 

@@ -21,7 +21,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 
 # Stretches remembered by one Python worker; a full memory starts afresh.
-MEMORY = 500_000
+MEMORY = 250_000
 # Longer stretches are encoded by the library that handles them in n log n.
 LONG_STRETCH = 400
 
