@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpwise.llm import chat, embedding_links, mixing, packing, pii, quality, text_links, tokens, topk, toxicity
+from helpwise.llm.common import stored
 from helpwise.llm.vocabulary import default_vocabulary
 
 
@@ -70,7 +71,8 @@ def held_out() -> Column:
 
 def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; the model learns from labels outside the held-out fifth."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = quality.describe_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    docs = stored(docs.select("doc_id", "statistics"), "quality")  # texts are read once and never shuffled
     labels = read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "quality")
     model = quality.fit_quality(docs.join(labels, "doc_id"))
     return quality.score_quality(docs, model).select(

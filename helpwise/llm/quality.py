@@ -100,14 +100,14 @@ def isotonic(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat([b[0] for b in blocks], [b[2] for b in blocks])
 
 
-def described(docs: DataFrame, text: str, *keep: str) -> DataFrame:
-    """`keep` and the array `values` with the statistics of every whole text."""
+def describe_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add `statistics`, the values that STATISTICS names, of every whole text."""
     @F.pandas_udf("array<double>")
     def values(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([statistics(t) for t in batch], dtype=object)
 
-    return docs.select(*keep, values(F.col(text)).alias("values"))
+    return docs.withColumn("statistics", values(F.col(text)))
 
 
 def normal_equations(rows: DataFrame, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
@@ -131,17 +131,17 @@ def normal_equations(rows: DataFrame, model: QualityModel) -> tuple[np.ndarray,
     return table[:-1, :-1], table[:-1, -1]
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", ridge: float = 1e-5,
+def fit_quality(described: DataFrame, label: str = "quality", ridge: float = 1e-5,
                 width: float = 2.5, seed: int = 5) -> QualityModel:
-    """Fit on all labelled rows; rows with a null label are skipped.
+    """Fit on all labelled rows of described texts; rows with a null label are skipped.
 
     Only sums and at most BINS calibration points reach Spark's driver.  An
     empty table gives a model that scores everything 0.5.
     """
     rng = np.random.default_rng(seed)
     k = len(STATISTICS)
-    # Drawn from the rows' own values, so the statistics are stored once for the three passes over them.
-    rows = described(labelled.where(F.col(label).isNotNull()), text, F.col(label).cast("double").alias("label")).persist()
+    rows = described.where(F.col(label).isNotNull()).select(F.col("statistics").alias("values"),
+                                                            F.col(label).cast("double").alias("label")).persist()
     moments = rows.agg(*[f(F.col("values")[i]).alias(f"{n}{i}") for i in range(k)
                          for n, f in (("mean", F.mean), ("std", F.stddev_pop))]).first()
     centre = np.array([moments[f"mean{i}"] or 0.0 for i in range(k)])
@@ -168,13 +168,12 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
     return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """Add score (0 to 1, higher is better) to `docs`; null and empty texts are scored from zero statistics."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
+    """Add score (0 to 1, higher is better) to described texts; null and empty ones have zero statistics."""
+    shared = described.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(shared.value.score(np.array([statistics(t) for t in batch], float).reshape(len(batch), -1)))
+    def scored(values: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.score(np.array(values.tolist(), float).reshape(len(values), -1)))
 
-    return docs.withColumn("score", scored(F.col(text)))
+    return described.withColumn("score", scored("statistics"))

@@ -107,8 +107,8 @@ def test_tagger_finds_spans_and_masks_them(spark):
     found = pii.tagged_spans(tagger, texts)
     assert sum(set(pii.pattern_spans(t)) <= set(f) for t, f in zip(texts, found, strict=True)) >= 70
     docs = spark.createDataFrame([(1, "to a@b.org!"), (2, None), (3, ""), (4, "no data")], "doc_id long, text string")
-    masked = pii.mask_personal_data(pii.find_personal_data(docs, tagger))
-    assert {r.doc_id: r.text for r in masked.collect()} == {1: "to [EMAIL]!", 2: None, 3: "", 4: "no data"}
+    masked = pii.find_personal_data(docs, tagger)
+    assert {r.doc_id: r.masked for r in masked.collect()} == {1: "to [EMAIL]!", 2: None, 3: "", 4: "no data"}
 
 
 def brute_links(texts, threshold=0.8):
@@ -154,6 +154,7 @@ def test_classifiers_on_unseen_texts(spark):
     model = toxicity.fit_toxicity(docs.drop("toxic", "quality"), known.select("doc_id", "toxic"))
     scored = toxicity.score_toxicity(held.withColumnRenamed("toxic", "label"), model).toPandas()
     assert ((scored["score"] >= 0.5) == (scored["label"] == 1)).mean() > 0.95
+    held, known = quality.describe_texts(held), quality.describe_texts(known)
     scored = quality.score_quality(held, quality.fit_quality(known)).where("doc_id >= 0").toPandas()
     assert ((scored["score"] >= 0.3) == (scored["quality"] == 1)).mean() > 0.95
     assert quality.score_quality(held, quality.fit_quality(known.limit(0))).where("score = 0.5").count() == held.count()
