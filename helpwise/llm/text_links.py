@@ -195,7 +195,8 @@ def link_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5, text: str =
         for batch in batches:
             yield pd.Series([np.unique(shingles(t, n, numbers)).tobytes() for t in batch], dtype=object)
 
-    grouped = possible_members(texts, groups).join(groups, "node").dropDuplicates(["node"]).select("node", "component", grams("text").alias("grams"))
+    grouped = (mark_possible_members(texts, groups).where("possible").join(groups, "node").dropDuplicates(["node"])
+               .select("node", "component", grams("text").alias("grams")))
     grouped = stored(grouped.join(copies.select("node", "copies"), "node"), "text-links")
 
     def verify(frame: pd.DataFrame) -> list[tuple]:
@@ -222,20 +223,20 @@ def link_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5, text: str =
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))
 
 
-def possible_members(rows: DataFrame, members: DataFrame, words: int = 2 ** 20) -> DataFrame:
-    """The rows whose node may be in `members`: all that are, and few others.
+def mark_possible_members(rows: DataFrame, members: DataFrame, words: int = 2 ** 20) -> DataFrame:
+    """Add `possible` to rows: true for every node in `members`, and for few others.
 
     The members set bits in a table of at most `words` 64-bit numbers, which
     therefore can be broadcast at any input size.  The more members there are,
-    the more other rows pass; the join that follows removes those.
+    the more other rows are marked; a join of the marked ones settles it.
     """
     place = F.xxhash64("node")
     word, bit = F.pmod(place, F.lit(words)), F.pmod(F.shiftright(place, 24), F.lit(64)).cast("int")
     table = (members.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("set"))
              .groupBy("word").agg(F.bit_or("set").alias("set")))
-    return (rows.withColumn("word", word).withColumn("bit", bit).join(F.broadcast(table), "word")
-            .where(F.call_function("shiftrightunsigned", "set", "bit").bitwiseAND(F.lit(1)) == 1)
-            .select(*rows.columns))
+    possible = F.call_function("shiftrightunsigned", "set", "bit").bitwiseAND(F.lit(1)) == 1
+    return (rows.withColumn("word", word).withColumn("bit", bit).join(F.broadcast(table), "word", "left")
+            .select(*rows.columns, F.coalesce(possible, F.lit(False)).alias("possible")))
 
 
 def drop_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -245,8 +246,14 @@ def drop_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     is there; of rows that repeat both id and text one stays.
     """
     links = link_texts(docs.select(doc_id, text), text=text, doc_id=doc_id)
-    dropped = links.where(F.col("class_id").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
-        F.col("doc_id").alias("gone_id"), F.col("node").alias("gone_node")).distinct()
+    other = F.col("class_id").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("class_id"))
+    marked = links.groupBy(F.col("doc_id").alias("of_id"), F.col("node").alias("of_node")).agg(
+        F.max(other).alias("gone"), F.count("*").alias("times"))
+    marked = stored(marked.where("gone or times > 1"), "text-links")
     rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), text_node(text).alias("node"))
-    rows = rows.join(dropped, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("node") == F.col("gone_node")), "left_anti")
-    return rows.dropDuplicates(["id", "node"]).select("row.*")
+    rows = mark_possible_members(rows, marked.select(F.col("of_node").alias("node")))
+    # Only rows that may go or repeat are shuffled with their texts.
+    settled = (rows.where("possible").join(
+        marked.where("gone"), F.col("id").eqNullSafe(F.col("of_id")) & (F.col("node") == F.col("of_node")), "left_anti")
+        .dropDuplicates(["id", "node"]))
+    return rows.where("not possible").unionByName(settled).select("row.*")
