@@ -11,8 +11,9 @@ from ..operators import features as feat
 from ..operators import labels, profiles, quality, reports
 from ..operators.imputation import fit_group_imputer
 from ..operators.joins import join_null_safe
-from ..sources.products import parsed_lines, read_products as _read_products
+from ..sources.products import read_products as _read_products
 from ..sources.tables import read_table
+from .products import set_aside_bad_lines
 from .reviews import KEYS, reviews
 
 
@@ -164,15 +165,14 @@ def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
 def build_review_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole ingest job: typed reviews joined to imputed products, labelled, written by year/month.
 
-    Side outputs under `out_dir`: quarantined catalogue lines, a key
+    Side outputs under `out_dir`: unusable catalogue lines and their number, a key
     uniqueness report (the job carries on when ids repeat), and frequency
     reports of the lowest vote values, the label and the categories.
     """
     from ..session import new_work_dir
 
     out = out_dir or new_work_dir(spark, "review_fact")
-    parsed_lines(read_table(spark, tables_dir, "product_lines")).where(~F.col("good")) \
-        .select("line_no", "line").write.mode("overwrite").parquet(f"{out}/quarantine")
+    set_aside_bad_lines(read_table(spark, tables_dir, "product_lines"), out)
     write_fact(review_fact(spark, tables_dir), f"{out}/fact")
     fact = spark.read.parquet(f"{out}/fact")
     quality.check_unique_key(fact, "review_id").write.mode("overwrite").json(f"{out}/reports/unique_key")

@@ -11,7 +11,7 @@ from ..functions.text import (clean_ascii, clean_punct, clean_words, text_shape_
 from ..operators import features as feat
 from ..operators import labels, profiles, quality, reports, sampling
 from ..operators.cleaning import normalize_columns as _normalize
-from ..sources.tables import read_table, typed_reviews
+from ..sources.tables import read_table, table_path, typed_reviews
 
 KEYS = ["asin", "user_id", "timestamp"]
 
@@ -66,8 +66,8 @@ from review_records
 
 
 def describe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns in schema order with Spark type strings and the table's row count."""
-    df = reviews(spark, tables_dir)
+    """Columns of the stored table in order with Spark type strings, and its row count."""
+    df = spark.read.parquet(table_path(tables_dir, "review_records"))
     meta = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
                               F.lit(f.dataType.simpleString()).alias("data_type"))
                      for i, f in enumerate(df.schema.fields)])

@@ -1,7 +1,7 @@
 """Declared schemas and readers for the raw input tables.
 
-Every reader declares its schema, so no job pays for schema inference and a
-drifting file fails loudly instead of changing types silently.
+Every reader declares its schema, so no job pays for schema inference.  A
+column that a file lacks is read as NULL, and one of another type fails.
 """
 
 from __future__ import annotations
