@@ -4,11 +4,13 @@ Signatures of MinHash values bring candidates together.  Their values are
 compared a few at a time, and a pair is dropped as soon as the posterior
 probability that its similarity reaches the threshold falls below a tolerance.
 The remaining ones are verified on their sets of n-grams, so every reported link
-is exact.
+is exact.  Bands and tolerance are chosen so that a pair right at the threshold is
+overlooked about twice in 100,000 times, and a more similar one less often still.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -24,16 +26,14 @@ from helpwise.llm.components import connected_components
 from helpwise.llm.embedding_links import roots_of
 
 WORD = re.compile(r"\w+")
-BANDS, ROWS = 20, 7  # a pair at the threshold of 0.8 shares a band with probability 0.99
+VALUES = 140  # MinHash values of a text, unless a low threshold needs more
+MISSED = 2e-5  # chance that a pair at the threshold shares no band
 STEP = 20  # MinHash values compared at a time
-TOLERANCE = 1e-3
+TOLERANCE = 1e-6
 TILE = 512
 MEMORY = 250_000
 
-_draw = np.random.default_rng(29)
-FACTORS = _draw.integers(1, 2 ** 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-SHIFTS = _draw.integers(0, 2 ** 32, BANDS * ROWS, dtype=np.uint32)
-PLACES = _draw.integers(1, 2 ** 63, 64, dtype=np.uint64) | np.uint64(1)
+PLACES = np.random.default_rng(29).integers(1, 2 ** 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
 class WordNumbers(dict):
@@ -60,22 +60,39 @@ def shingles(text: str | None, n: int, numbers: WordNumbers) -> np.ndarray:
     return out * PLACES[63]
 
 
-def signature(grams: np.ndarray) -> np.ndarray:
+def bands_for(threshold: float) -> tuple[int, int]:
+    """(bands, values in a band): the longest bands that a pair at the threshold misses with a chance of MISSED at most."""
+    for rows in range(len(PLACES), 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-min(threshold, 0.999) ** rows))
+        if bands * rows <= VALUES:
+            break
+    return bands, rows
+
+
+def hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of `count` MinHash functions."""
+    draw = np.random.default_rng(31)
+    return (draw.integers(1, 2 ** 32, count, dtype=np.uint32) | np.uint32(1), draw.integers(0, 2 ** 32, count, dtype=np.uint32))
+
+
+def signature(grams: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     """The MinHash values of a non-empty set of n-grams."""
-    low = np.full(len(FACTORS), 2 ** 32 - 1, np.uint32)
+    low = np.full(len(factors), 2 ** 32 - 1, np.uint32)
     small = (grams >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(small), 512):
-        np.minimum(low, (small[at:at + 512, None] * FACTORS + SHIFTS).min(0), out=low)
+        np.minimum(low, (small[at:at + 512, None] * factors + shifts).min(0), out=low)
     return low
 
 
 def least_matches(threshold: float) -> list[int]:
     """Matches needed after each STEP values for a posterior of TOLERANCE, from a flat prior on the similarity."""
     grid = (np.arange(20_000) + 0.5) / 20_000
+    threshold = min(threshold, 0.999)  # some of the grid lies above
     needed = []
-    for n in range(STEP, BANDS * ROWS + 1, STEP):
+    for n in range(STEP, VALUES + 1, STEP):
         for matches in range(n + 1):
-            weight = np.exp(matches * np.log(grid / threshold) + (n - matches) * np.log((1 - grid) / (1 - threshold)))
+            weight = matches * np.log(grid) + (n - matches) * np.log(1 - grid)
+            weight = np.exp(weight - weight.max())
             if weight[grid >= threshold].sum() >= TOLERANCE * weight.sum():
                 break
         needed.append(matches)
@@ -127,8 +144,15 @@ def forest(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return nodes[roots_of(len(nodes), a, b)]
 
 
-def sign_texts(docs: DataFrame, n: int) -> DataFrame:
-    """(node, signature, bands) of each row of (node, text) that has words."""
+def sign_texts(docs: DataFrame, n: int, threshold: float) -> DataFrame:
+    """(node, signature, bands) of each row of (node, text) that has words.
+
+    The signature keeps a byte of each of the first VALUES MinHash values: equal
+    values stay equal, and few others become so.
+    """
+    count, rows = bands_for(threshold)
+    functions = hash_functions(max(VALUES, count * rows))
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
         for batch in batches:
@@ -136,11 +160,11 @@ def sign_texts(docs: DataFrame, n: int) -> DataFrame:
             for node, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 grams = shingles(text, n, numbers)
                 if len(grams):
-                    low = signature(grams)
+                    low = signature(grams, *functions)
                     nodes.append(node)
-                    signatures.append((low >> np.uint32(8)).astype(np.uint16).tobytes())
-                    mixed = low.reshape(BANDS, ROWS) * PLACES[:ROWS]
-                    bands.append((mixed.sum(1, dtype=np.uint64) * PLACES[10] + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+                    signatures.append((low[:VALUES] >> np.uint32(8)).astype(np.uint8).tobytes())
+                    mixed = low[:count * rows].reshape(count, rows) * PLACES[:rows]
+                    bands.append((mixed.sum(1, dtype=np.uint64) * PLACES[10] + np.arange(count, dtype=np.uint64)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes, pa.binary()), pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
                 ["node", "signature", "bands"])
@@ -169,12 +193,12 @@ def link_texts(docs: DataFrame, threshold: float = 0.8, n: int = 5, text: str =
     """
     node = text_node(text)
     texts = docs.select(node.alias("node"), F.col(text).alias("text"))
-    signed = stored(sign_texts(texts, n), "text-links").dropDuplicates(["node"])
+    signed = stored(sign_texts(texts, n, threshold), "text-links").dropDuplicates(["node"])
     signed = stored(signed, "text-links")
     needed = least_matches(threshold)
 
     def compare(frame: pd.DataFrame) -> list[tuple]:
-        signatures = np.frombuffer(b"".join(frame["signature"]), np.uint16).reshape(len(frame), -1)
+        signatures = np.frombuffer(b"".join(frame["signature"]), np.uint8).reshape(len(frame), -1)
         nodes = frame["node"].to_numpy()
         a, b = likely_pairs(signatures, pairs_of(frame), needed)
         root = forest(nodes, a, b)

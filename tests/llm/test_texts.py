@@ -139,6 +139,18 @@ def test_text_links_match_brute_force(spark):
     assert text_links.link_texts(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("threshold", "common", "own"), [(0.8, 40, 5), (0.5, 20, 10)])
+def test_pairs_right_at_the_threshold_are_linked(spark, threshold, common, own):
+    rng = np.random.default_rng(6)
+    texts = []
+    for _ in range(2000):  # made-up pairs of texts that share just enough words
+        words = [f"w{x}" for x in rng.integers(0, 2 ** 60, common + 2 * own)]
+        texts += [" ".join(words[:common + own]), " ".join(words[:common] + words[common + own:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    links = text_links.link_texts(docs, threshold=threshold, n=1)
+    assert links.where("n_links = 1 and class_id = doc_id - doc_id % 2").count() == len(texts)
+
+
 def test_classifiers_on_unseen_texts(spark):
     rng = np.random.default_rng(5)
     word = lambda: "".join(rng.choice([*"abcdefghij"], 5))
