@@ -131,15 +131,18 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 20, scale: int = 6
     rows = whole_numbers(vectors.where(F.col(vector_id).isNotNull()), scale, vector_id, embedding)
     rows = stored(rows.dropDuplicates(["vec_id", "v"]), "top-products")
     counts = rows.agg(F.count("*").alias("n"), F.count_if(is_query(F.col("vec_id"))).alias("q")).first()
-    # Buckets by length: cut points from approximate quantiles, ties spread by id.
+    # Buckets by length: cut points from approximate quantiles; where many lengths are equal, a level has several buckets.
     buckets = max(1, round(counts["n"] / BUCKET))
     cuts = rows.approxQuantile("norm", [i / buckets for i in range(1, buckets)], 0.2 / buckets) if buckets > 1 else []
     distinct = sorted(set(cuts))
     level = F.lit(len(distinct)).cast("long")
     if distinct:
         level = level - F.size(F.filter(F.array(*map(F.lit, distinct)), lambda c: c < F.col("norm")))
-    share = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, round(buckets / (len(distinct) + 1)))))
-    blocks = stored(packed(rows.withColumn("bucket", level * 1_000_000 + share), "bucket"), "top-products")
+    levels = rows.withColumn("level", level)
+    shares = levels.groupBy("dim", "level").agg(F.ceil(F.count("*") / BUCKET).alias("shares"))
+    share = F.pmod(F.xxhash64("vec_id", "v"), F.col("shares"))
+    dealt = levels.join(F.broadcast(shares), ["dim", "level"]).withColumn("bucket", F.col("level") * 2 ** 32 + share)
+    blocks = stored(packed(dealt, "bucket"), "top-products")
     queries = rows.where(is_query(F.col("vec_id"))).withColumn(
         "block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, round(counts["q"] / QUERIES)))))
     asked = packed(queries, "block").select("dim", F.col("block").alias("asked"), F.col("ids").alias("query_ids"),

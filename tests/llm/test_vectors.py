@@ -47,6 +47,22 @@ def test_top_products_match_all_products(spark):
     assert topk.top_inner_products(spark.createDataFrame([], SCHEMA), lambda i: i % 20 == 0).count() == 0
 
 
+def test_equal_vectors_are_spread_over_buckets(spark, monkeypatch):
+    sizes, packed = [], topk.packed
+
+    def watched(rows, group):
+        sizes.extend(r["count"] for r in rows.groupBy("dim", group).count().collect())
+        return packed(rows, group)
+
+    monkeypatch.setattr(topk, "packed", watched)
+    monkeypatch.setattr(topk, "BUCKET", 100)
+    rng = np.random.default_rng(4)
+    rows = [(i, [1.0, 2.0] if i % 3 == 0 else rng.normal(size=2).tolist(), 0) for i in range(3000)]
+    found = topk.top_inner_products(spark.createDataFrame(rows, SCHEMA), lambda i: i % 500 == 0, k=5)
+    assert found.count() == 30
+    assert max(sizes) < 200
+
+
 def test_pruned_buckets_lose_no_candidate():
     rng = np.random.default_rng(2)
     vectors = rng.integers(-60, 60, (2000, 12))
