@@ -58,7 +58,8 @@ class Bucket:
             low *= longest if low < 0 else self.norms[-1]
             high *= longest if high > 0 else self.norms[-1]
             column = self.sorted[:, f]
-            a, b = np.searchsorted(column, low - 1e-6, "left"), np.searchsorted(column, high + 1e-6, "right")
+            spare = 1e-6 + 1e-7 * longest  # for rounding
+            a, b = np.searchsorted(column, low - spare, "left"), np.searchsorted(column, high + spare, "right")
             hits[self.places[a:b, f]] += 1
         hits[end:] = 0
         return np.flatnonzero(hits == len(strongest))
@@ -94,15 +95,18 @@ def search(bucket: Bucket, query_ids: np.ndarray, queries: np.ndarray, least: np
 def whole_numbers(vectors: DataFrame, scale: int, vector_id: str, embedding: str) -> DataFrame:
     """(vec_id, dim, v, norm): each component as floor(scale * x) in double precision.
 
-    Vectors that are null, empty, or hold null, non-finite or immense components
-    (2^26 and more, whose products overflow) are left out.
+    Vectors that are null, empty, or hold null or non-finite components are left
+    out.  A scaled vector of length 2^31 or more raises an error, since its products
+    may not fit 64 bits.
     """
     parts = F.transform(F.col(embedding).cast("array<double>"), lambda x: F.floor(x * scale))
     sound = F.forall(F.col(embedding).cast("array<double>"),
-                     lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) * scale < 2 ** 26))
+                     lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
+    too_long = F.raise_error(F.concat(F.lit("too long for exact 64-bit products: vector "), F.col("vec_id").cast("string")))
     return (vectors.where(F.col(embedding).isNotNull() & (F.size(embedding) > 0) & sound)
             .select(F.col(vector_id).cast("long").alias("vec_id"), F.size(embedding).alias("dim"), parts.alias("v"))
-            .withColumn("norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x))))
+            .withColumn("norm", F.when(norm < 2 ** 31, norm).otherwise(too_long.cast("double"))))
 
 
 def packed(rows: DataFrame, group: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Vector operators on small random vectors, compared with all products."""
 
 import numpy as np
+import pytest
 
 from helpwise.llm import embedding_links, topk
 
@@ -63,6 +64,14 @@ def test_equal_vectors_are_spread_over_buckets(spark, monkeypatch):
     assert max(sizes) < 200
 
 
+def test_large_components_take_part_or_raise(spark):
+    rows = [(0, [2.0 ** 22, 1.0], 0), (1, [2.0 ** 24, -3.0], 0), (2, [1.0, 1.0], 0)]
+    found = topk.top_inner_products(spark.createDataFrame(rows, SCHEMA), lambda i: i == 0, k=2).collect()
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank)] == [(1, 2 ** 58 - 3 * 2 ** 12), (2, 2 ** 34 + 2 ** 12)]
+    with pytest.raises(Exception, match="too long for exact 64-bit products: vector 3"):
+        topk.top_inner_products(spark.createDataFrame([*rows, (3, [1e30, 0.0], 0)], SCHEMA), lambda i: i == 0).collect()
+
+
 def test_pruned_buckets_lose_no_candidate():
     rng = np.random.default_rng(2)
     vectors = rng.integers(-60, 60, (2000, 12))
