@@ -23,12 +23,14 @@ def links_between(index: SmallWorld, queries: np.ndarray, cosine: float, beam: i
 
     A query whose beam ends above the bound is asked again with a beam four times
     as wide.  Then a sample is audited against all vectors of the graph, and while
-    it misses links, all queries start from a wider beam.  Where a beam would hold
-    half of the graph, the query meets all its vectors instead.
+    it misses links, all queries start from a wider beam.  Where the sample has few
+    links, its two nearest vectors are audited as well.  Where a beam would hold half
+    of the graph, the query meets all its vectors instead.
     """
     size = len(index.vectors)
     sample = np.random.default_rng(4).permutation(len(queries))[:AUDITED]
-    truth = queries[sample] @ index.vectors.T >= cosine
+    near = queries[sample] @ index.vectors.T
+    truth, nearest = near >= cosine, -np.sort(-near, 1)[:, :2]
     while True:
         found = np.zeros((len(queries), size), bool)
         asking, width = np.arange(len(queries)), beam
@@ -40,7 +42,10 @@ def links_between(index: SmallWorld, queries: np.ndarray, cosine: float, beam: i
             rows, places = np.nonzero((sims >= cosine - 1e-5) & (ids >= 0))
             found[asking[rows], ids[rows, places]] = True
             asking, width = asking[sims[:, -1] >= cosine], 4 * width
-        if (found[sample] & truth).sum() >= RECALL * truth.sum():
+        good = (found[sample] & truth).sum() >= RECALL * truth.sum()
+        if good and truth.sum() < AUDITED and 2 * beam <= size:
+            good = (index.search(queries[sample], beam)[1][:, :2] >= nearest - 1e-5).mean() >= RECALL
+        if good:
             break
         beam *= 4
     rows, places = np.nonzero(found)

@@ -33,6 +33,28 @@ def test_embedding_links_match_all_pairs(spark):
     assert found[400].component_id == found[3].component_id
 
 
+def test_rare_links_are_found_by_a_poor_graph():
+    class Poor:
+        """Narrow beams see only the first vectors."""
+
+        def __init__(self, vectors):
+            self.vectors = vectors
+
+        def search(self, queries, beam):
+            sims = queries @ self.vectors[:beam].T
+            ids = np.argsort(-sims, 1)
+            return ids, np.take_along_axis(sims, ids, 1)
+
+    vectors = np.random.default_rng(1).normal(size=(1500, 32)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    indexed, queries = vectors[:1000], vectors[1000:]
+    audited = np.random.default_rng(4).permutation(500)[:embedding_links.AUDITED]
+    lone = min(set(range(500)) - set(audited))
+    queries[lone] = indexed[900]
+    found = embedding_links.links_between(Poor(indexed), queries, 0.93)
+    assert np.argwhere(found).tolist() == [[lone, 900]]
+
+
 def test_top_products_match_all_products(spark):
     rows = some_vectors()
     found = topk.top_inner_products(spark.createDataFrame(rows, SCHEMA), lambda i: i % 20 == 0, k=7).toPandas()
