@@ -18,9 +18,13 @@ AUDITED = 64  # queries of a shard whose links are checked against all its vecto
 RECALL = 0.98  # share of the audited links that a search must find
 
 
-def links_between(index: SmallWorld, queries: np.ndarray, cosine: float, beam: int = 32) -> np.ndarray:
+def links_between(index: SmallWorld, queries: np.ndarray, cosine: float, beam: int = 32,
+                  given: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
     """A boolean (queries, indexed vectors) table of pairs whose cosine reaches the bound.
 
+    `given` holds the queries and the indexed vectors before rounding, which decide
+    in the end; the search uses the rounded ones.
+
     A query whose beam ends above the bound is asked again with a beam four times
     as wide.  Then a sample is audited against all vectors of the graph, and while
     it misses links, all queries start from a wider beam.  Where the sample has few
@@ -48,10 +52,11 @@ def links_between(index: SmallWorld, queries: np.ndarray, cosine: float, beam: i
         if good:
             break
         beam *= 4
+    asked, indexed = given or (queries, index.vectors)
     rows, places = np.nonzero(found)
     for at in range(0, len(rows), 100_000):  # the bound holds in double precision
         r, p = rows[at:at + 100_000], places[at:at + 100_000]
-        found[r, p] = exact_cosine(queries[r], index.vectors[p]) >= cosine
+        found[r, p] = exact_cosine(asked[r], indexed[p]) >= cosine
     return found
 
 
@@ -101,9 +106,11 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.93, vector_id: str = "
     def build(own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values("node")
         unit = np.array(own["vector"].tolist(), float)
-        unit /= np.abs(unit).max(1, keepdims=True)  # keeps squares of extreme components finite
-        unit /= np.sqrt((unit ** 2).sum(1, keepdims=True))
-        graph = pickle.dumps((own["node"].to_numpy(), own["copies"].to_numpy(), SmallWorld(unit)))
+        unit /= 2.0 ** np.frexp(np.abs(unit).max(1, keepdims=True))[1]  # keeps squares of extreme components finite
+        short = unit.astype(np.float32)
+        given = short if (short == unit).all() else unit
+        unit = unit / np.sqrt((unit ** 2).sum(1, keepdims=True))
+        graph = pickle.dumps((own["node"].to_numpy(), own["copies"].to_numpy(), SmallWorld(unit), given))
         return pd.DataFrame({"of": own["of"].iloc[:1], "dim": own["dim"].iloc[:1], "shard": own["shard"].iloc[:1],
                              "graph": [graph]})
 
@@ -114,16 +121,16 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.93, vector_id: str = "
     pairs = graphs.join(others, ["of", "dim"]).where("shard <= other")
 
     def search(own: pd.DataFrame) -> pd.DataFrame:
-        nodes, copies, index = pickle.loads(own["graph"].iloc[0])
+        nodes, copies, index, given = pickle.loads(own["graph"].iloc[0])
         if own["shard"].iloc[0] == own["other"].iloc[0]:
-            found = links_between(index, index.vectors, cosine)
+            found = links_between(index, index.vectors, cosine, given=(given, given))
             found |= found.T
             np.fill_diagonal(found, False)
             links = found @ copies
             a, b = np.nonzero(found)
         else:
-            more, more_copies, asking = pickle.loads(own["asking"].iloc[0])
-            found = links_between(index, asking.vectors, cosine)
+            more, more_copies, asking, more_given = pickle.loads(own["asking"].iloc[0])
+            found = links_between(index, asking.vectors, cosine, given=(more_given, given))
             links = np.concatenate([found.T @ more_copies, found @ copies])
             b, a = np.nonzero(found)
             b = b + len(nodes)

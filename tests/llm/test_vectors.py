@@ -33,6 +33,14 @@ def test_embedding_links_match_all_pairs(spark):
     assert found[400].component_id == found[3].component_id
 
 
+def test_bound_holds_in_double_precision(spark):
+    a, b = np.random.default_rng(3).normal(size=(2, 16)) * [[1.0], [0.1]] + 1
+    cosine = float(a @ b / np.sqrt((a @ a) * (b @ b)))
+    rows = spark.createDataFrame([(0, a.tolist(), 1), (1, b.tolist(), 1)], "vec_id long, embedding array<double>, label int")
+    links = [embedding_links.link_embeddings(rows, cosine=cosine + x).agg({"n_links": "sum"}).first()[0] for x in (-1e-12, 1e-12)]
+    assert links == [2, 0]
+
+
 def test_rare_links_are_found_by_a_poor_graph():
     class Poor:
         """Narrow beams see only the first vectors."""
