@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpwise.session import new_work_dir
@@ -67,3 +68,49 @@ def in_tiles(rows: DataFrame, group: str, member: str, size: int) -> DataFrame:
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return dealt.withColumn("tile", F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other"))).withColumn(
         "alone", F.col("part") == F.col("other")).drop("parts", "other")
+
+
+def sound_vector(vector: Column) -> Column:
+    """True for a vector that holds something and no null, NaN or infinite component."""
+    parts = vector.cast("array<double>")
+    return F.coalesce((F.size(parts) > 0) & F.forall(
+        parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
+def number_rows(column: pa.Array, dtype: type | np.dtype) -> np.ndarray:
+    """The binary values of a column, all equally long, as one row of numbers each."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)
+
+
+def binary_rows(numbers: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value."""
+    return pa.array([row.tobytes() for row in np.ascontiguousarray(numbers)], pa.binary())
+
+
+SUMS = "key string, slice int, sums binary"
+SLICES = 16
+
+
+def slices(sums: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One task's arrays as rows of SUMS, cut into SLICES so that several tasks can add them up."""
+    rows = [(key, i, part.tobytes()) for key, own in sums.items() for i, part in enumerate(np.array_split(own.ravel(), SLICES))]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int32(), pa.binary()))],
+                                      ["key", "slice", "sums"])
+
+
+def add_up(partial: DataFrame, dtype: type) -> dict[str, np.ndarray]:
+    """Add the tasks' arrays (rows of SUMS) by key; only the totals reach Spark's driver."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for key, place, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                own = np.frombuffer(own, dtype)
+                totals[key, place] = totals[key, place] + own if (key, place) in totals else own
+        columns = [[k for k, _ in totals], [p for _, p in totals], [t.tobytes() for t in totals.values()]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.binary()), strict=True)],
+                                         ["key", "slice", "sums"])
+
+    found: dict[str, list] = {}
+    for row in partial.repartition("key", "slice").mapInArrow(run, SUMS).collect():
+        found.setdefault(row["key"], []).append((row["slice"], np.frombuffer(row["sums"], dtype)))
+    return {key: np.concatenate([own for _, own in sorted(parts, key=lambda p: p[0])]) for key, parts in found.items()}

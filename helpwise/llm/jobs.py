@@ -7,11 +7,27 @@ Tables are Parquet files or folders named `<table>.parquet` below `tables_dir`:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helpwise.llm import chat, embedding_links, mixing, packing, pii, quality, text_links, tokens, topk, toxicity
-from helpwise.llm.common import stored
+from helpwise.llm import (
+    chat,
+    embedding_links,
+    languages,
+    mixing,
+    packing,
+    pii,
+    quality,
+    text_links,
+    tokens,
+    topk,
+    toxicity,
+    vector_codes,
+    whitening,
+)
+from helpwise.llm.common import sound_vector, stored
 from helpwise.llm.vocabulary import default_vocabulary
 
 
@@ -109,3 +125,37 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     counted = tokens.count_tokens(read_table(spark, tables_dir, "documents"), default_vocabulary(), limit=512)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight codebook indexes, its squared error, its label's total error, and a digest of the codebooks."""
+    coded = vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"), keep=("vec_id", "label"),
+                                          scale=4096, parts=8, entries=16, rounds=6)
+    digest = hashlib.sha256(",".join(map(str, coded.codebooks.ravel().tolist())).encode()).hexdigest()
+    errors = coded.codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.codes.join(errors, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document; the model learns from languages outside the held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = languages.fit_languages(docs.where(~held_out()))
+    found = languages.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), F.col("language")["main"].alias("lang_pred"),
+                        F.col("language")["score"].alias("score"), F.col("language")["shares"].alias("shares"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitened leading 32 components of every embedding, one row a component.
+
+    Components are taken of floor(64 * x) + 1000000.  A deviation beyond 64 bits is NULL.
+    """
+    whole = F.transform(F.col("embedding"), lambda x: F.floor(x.cast("double") * 64) + 1000000)
+    vectors = read_table(spark, tables_dir, "embeddings").where(sound_vector(F.col("embedding"))).select("vec_id", whole.alias("v"))
+    white = whitening.whiten_vectors(vectors, components=32)
+    explained = F.array(*map(F.lit, white.explained)).cast("array<double>")
+    return (white.rows.select("vec_id", F.expr("try_cast(deviation AS bigint)").alias("deviation"), F.posexplode("whitened"))
+            .select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(white.count).cast("long").alias("n"), "deviation",
+                    F.col("col").alias("whitened"), explained[F.col("pos")].alias("explained"),
+                    F.lit(white.identity_error).alias("identity_error")))
