@@ -79,7 +79,3 @@ def apply_price_tier(df: DataFrame, q33: float | None, q67: float | None, price_
     p = F.col(price_col)
     tier = (F.when(p.isNull(), F.lit(None)).when(p < F.lit(q33), 0).when(p < F.lit(q67), 1).otherwise(2))
     return df.withColumn("price_tier", tier.cast("int"))
-
-
-def safe_ratio(a: Column, b: Column) -> Column:
-    return safe_div(a, b)

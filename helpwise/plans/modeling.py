@@ -24,7 +24,7 @@ from ..operators import evaluation as ev
 from ..operators import labels, quality, sampling
 from ..operators.joins import join_null_safe
 from ..session import new_work_dir
-from ..sources.sinks import CSV_OPTIONS, read_record, write_record
+from ..sources.sinks import CSV_WRITE, read_record, write_record
 from .catalog import fact_rows, imputed_products
 from .reviews import label_col, reviews
 
@@ -239,7 +239,7 @@ def score_reviews(spark: SparkSession, tables_dir: str, model_dir: str | None =
     preds = score_frame(model, sidecar, test).select("review_id", "probability_helpful")
     preds.write.parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows")
-    stored.write.options(**CSV_OPTIONS).csv(f"{out}/predictions")
+    stored.write.options(**CSV_WRITE).csv(f"{out}/predictions")
     from ..operators.predictions import validate_predictions
 
     validate_predictions(stored, test.select("review_id")).write.mode("overwrite").json(f"{out}/validation")

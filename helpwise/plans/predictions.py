@@ -4,15 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from ..operators import predictions as pr
+from ..sources.delivered_csv import read_delivered_csv
 from ..sources.tables import read_table
 
+PREDICTION_COLUMNS = {"review_id": "string", "probability_helpful": "double"}
+
 
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "prediction_rows")
 
 
+def read_prediction_file(spark: SparkSession, path: str) -> DataFrame:
+    """A delivered prediction CSV (a file, or a folder of parts): file_row, review_id, probability_helpful.
+
+    `file_row` is the record's position from 1, so the result can be cleaned,
+    checked and summarised like the stored table, with it as the row order.  A
+    file without one of the two columns is an error.
+    """
+    return read_delivered_csv(spark, path, PREDICTION_COLUMNS)
+
+
 def validate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Format, completeness, range, uniqueness and coverage checks of the file against the review ids it should cover."""
     expected = read_table(spark, tables_dir, "review_records").select("asin")

@@ -408,11 +408,3 @@ def split_train_test(spark: SparkSession, tables_dir: str, test_size: float = 0.
      .withColumn("positive_share", safe_div(F.col("positives"), F.col("rows")))
      .write.mode("overwrite").json(f"{out}/class_balance"))
     return stored.select("asin", "user_id", "timestamp", "helpful_vote", "is_helpful", "split")
-
-
-def split_frames(spark: SparkSession, tables_dir: str, test_size: float = 0.2, seed: int = 42):
-    """(train, test) raw review rows with is_helpful, split as in `split_train_test` (not written)."""
-    raw = reviews(spark, tables_dir)
-    df = sampling.assign_split(label_col(raw), test_size, seed, cols=raw.columns)
-    return df.where("split = 'train'").drop("split"), df.where("split = 'test'").drop("split")
-

@@ -99,13 +99,6 @@ def read_review_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REVIEW_RECORD_SCHEMA).json(path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Any JSON-lines file as (line_no, line); line numbers follow file order."""
-    return (spark.read.text(path)
-            .withColumn("line_no", F.monotonically_increasing_id())
-            .select("line_no", F.col("value").alias("line")))
-
-
 def typed_reviews(raw: DataFrame) -> DataFrame:
     """Raw review rows renamed and typed into the review row layout.
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from helpwise.models.stages import best_round, fit_gbt_with_patience
 from helpwise.operators.sentiment import add_sentiment
-from helpwise.sources.sinks import read_predictions_csv, write_csv_ordered
+from helpwise.plans.predictions import read_prediction_file
+from helpwise.sources.sinks import write_csv_ordered
 from helpwise.streaming import aggregates
 from helpwise.streaming.ingest import FACT_SCHEMA
 
@@ -32,12 +33,12 @@ def test_future_review_does_not_hide_later_ones(spark, tmp_path):
 
 
 def test_csv_keeps_every_string(spark, tmp_path):
-    ids = [" a ", 'q"uote', "back\\slash", "line\nbreak", "", None, "comma,", "tab\t"]
+    ids = [" a ", 'q"uote', "back\\slash", "line\nbreak", "", None, "comma,", "tab\t", "\\N", "NULL", "NaN", "007", "x\r\ny", '"', '\\"z']
     rows = spark.createDataFrame([(x, i / 10, i) for i, x in enumerate(ids)],
                                  "review_id string, probability_helpful double, row_no long")
     write_csv_ordered(rows.drop("row_no").withColumn("row_no", F.col("probability_helpful")).select(
         "review_id", "probability_helpful", "row_no").drop("row_no"), str(tmp_path / "csv"), "probability_helpful")
-    back = read_predictions_csv(spark, str(tmp_path / "csv")).orderBy("row_no").collect()
+    back = read_prediction_file(spark, str(tmp_path / "csv")).orderBy("file_row").collect()
     assert [(r.review_id, r.probability_helpful) for r in back] == [(x, i / 10) for i, x in enumerate(ids)]
 
 
