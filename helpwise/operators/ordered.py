@@ -5,85 +5,125 @@ whole group.  A window ordered over an unpartitioned (or hot) group runs in
 a single task, so these helpers split the order key into value buckets:
 
 1. bucket boundaries come from ``percentile_approx`` over the key (a bounded
-   array of cut points, never the data);
+   array of cut points, never the data); their number follows the row count;
 2. per-(group, bucket) totals are aggregated; their running offsets are a
    window over at most ``groups x buckets`` rows;
 3. the fine-grained window runs per (group, bucket), in parallel, and adds
    the bucket's offset.
 
-Ties are handled by the caller aggregating to one row per order value first
-(or by a fully ordering key for row numbers).
+For running sums the caller aggregates ties to one row per order value first.
+For row numbers, a value that many rows share gets buckets of its own, cut by
+the next order column.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .joins import join_null_safe
 
-DEFAULT_BUCKETS = 64
+ROWS_IN_BUCKET = 200_000
+FINEST = 256  # cut points asked for at first, enough for FINEST * ROWS_IN_BUCKET rows
+MOST = 10_000
 
 
-def bucket_of(df: DataFrame, value_col: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A non-decreasing integer bucket of `value_col` (NULL -> 0).
+def cut_points(df: DataFrame, key: Column, n_buckets: int | None = None) -> list[float]:
+    """Approximate quantiles of `key` that cut `df` into about ROWS_IN_BUCKET rows each, or into `n_buckets`.
 
-    Runs one aggregate to find approximate cut points; the cut-point array is
-    bounded by `n_buckets`.
+    A value that fills several buckets is repeated; few rows give no cut.
     """
-    qs = [i / n_buckets for i in range(1, n_buckets)]
-    row = df.agg(F.percentile_approx(F.col(value_col).cast("double"), qs, 10000).alias("b")).first()
-    cuts = sorted({float(b) for b in (row["b"] or []) if b is not None})
+    def quantiles(n: int) -> tuple[int, list[float]]:
+        row = df.agg(F.count("*").alias("n"), F.percentile_approx(key, [i / n for i in range(1, n)], max(10000, 5 * n)).alias("b")).first()
+        return row["n"], [float(b) for b in row["b"] or []]
+
+    rows, found = quantiles(FINEST)
+    wanted = min(MOST, n_buckets or math.ceil(rows / ROWS_IN_BUCKET))
+    if wanted <= 1 or not found:
+        return []
+    if wanted > FINEST:
+        return quantiles(wanted)[1]
+    return [found[i * FINEST // wanted - 1] for i in range(1, wanted)]
+
+
+def bucket_of(key: Column, cuts: list[float]) -> Column:
+    """A non-decreasing integer bucket of `key` (NULL -> 0)."""
     if not cuts:
         return F.lit(0)
-    arr = F.array(*[F.lit(c) for c in cuts])
-    v = F.col(value_col).cast("double")
-    return F.coalesce(F.size(F.filter(arr, lambda b: b < v)), F.lit(0))
+    return F.coalesce(F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(cuts))]), lambda b: b < key)), F.lit(0))
 
 
 def _order(c: str, descending: bool) -> Column:
     return F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first()
 
 
-def running_sum(df: DataFrame, group_cols: list[str], order_col: str, measures: list[str],
-                descending: bool = False, n_buckets: int = DEFAULT_BUCKETS, prefix: str = "cum_") -> DataFrame:
+def _offsets(d: DataFrame, group_cols: list[str], measures: dict[str, Column]) -> DataFrame:
+    """Per (group, bucket `_b`): the sum of each measure over the group's earlier buckets."""
+    totals = d.groupBy(*group_cols, "_b").agg(*[m.alias(name) for name, m in measures.items()])
+    before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(*group_cols, "_b", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in measures])
+
+
+def running_sum(df: DataFrame, group_cols: list[str], order_col: str, measures: list[str], descending: bool = False,
+                n_buckets: int | None = None, prefix: str = "cum_", bucket_key: Column | None = None) -> DataFrame:
     """Add ``cum_<m>``: the sum of `m` over rows of the same group ordered at or before this row.
 
-    `df` must hold one row per (group, order value).
+    `df` must hold one row per (group, order value).  `bucket_key` cuts the
+    buckets instead of the order column where groups differ in scale; within a
+    group it must not fall when the order column rises.
     """
-    b = bucket_of(df, order_col, n_buckets)
+    key = F.col(order_col).cast("double") if bucket_key is None else bucket_key
+    cuts = cut_points(df, key, n_buckets)
+    here = [*group_cols, *(["_b"] if cuts else [])]
+    w = Window.partitionBy(*here).orderBy(_order(order_col, descending)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if not cuts:
+        return df.withColumns({f"{prefix}{m}": F.sum(m).over(w) for m in measures})
+    b = bucket_of(key, cuts)
     d = df.withColumn("_b", -b if descending else b)
-    totals = d.groupBy(*group_cols, "_b").agg(*[F.sum(m).alias(f"_t_{m}") for m in measures])
-    w_off = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "_b", *[F.coalesce(F.sum(f"_t_{m}").over(w_off), F.lit(0)).alias(f"_o_{m}")
-                                                  for m in measures])
-    d = join_null_safe(d, offsets, [*group_cols, "_b"], "left")
-    w = (Window.partitionBy(*group_cols, "_b").orderBy(_order(order_col, descending))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    for m in measures:
-        d = d.withColumn(f"{prefix}{m}", F.col(f"_o_{m}") + F.sum(m).over(w))
-    return d.drop("_b", *[f"_o_{m}" for m in measures])
+    d = join_null_safe(d, _offsets(d, group_cols, {f"_o_{m}": F.sum(m) for m in measures}), here, "left")
+    return d.withColumns({f"{prefix}{m}": F.col(f"_o_{m}") + F.sum(m).over(w) for m in measures}).drop(
+        "_b", *[f"_o_{m}" for m in measures])
 
 
-def global_row_number(df: DataFrame, group_cols: list[str], order: list[tuple[str, bool]],
-                      n_buckets: int = DEFAULT_BUCKETS, name: str = "rn") -> DataFrame:
-    """1-based row number within each group for the order [(column, descending), ...].
+def row_buckets(df: DataFrame, order: list[tuple[str, bool]], n_buckets: int | None = None) -> Column | None:
+    """Buckets that follow the order [(column, descending), ...]; None where one is enough.
 
-    The first order column is bucketed; later columns only break ties.
+    Where many rows share a value of the first column, that value stands alone
+    and its rows are cut by the second column.
     """
-    first, desc = order[0]
-    b = bucket_of(df, first, n_buckets)
-    d = df.withColumn("_b", -b if desc else b)
-    counts = d.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_t"))
-    w_off = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_cols, "_b", F.coalesce(F.sum("_t").over(w_off), F.lit(0)).alias("_o"))
-    d = join_null_safe(d, offsets, [*group_cols, "_b"], "left")
-    w = Window.partitionBy(*group_cols, "_b").orderBy(*[_order(c, dsc) for c, dsc in order])
-    return d.withColumn(name, (F.col("_o") + F.row_number().over(w)).cast("bigint")).drop("_b", "_o")
+    (first, desc), key = order[0], F.col(order[0][0]).cast("double")
+    cuts = cut_points(df, key, n_buckets)
+    if not cuts:
+        return None
+    b = bucket_of(key, cuts)
+    common = sorted({c for c, d in zip(cuts, cuts[1:], strict=False) if c == d})
+    if not common or len(order) == 1 or df.schema[order[1][0]].dataType.typeName() == "string":
+        return -b if desc else b
+    alone = F.coalesce(key.isin(common), F.lit(False))
+    b = 2 * b + alone.cast("int")
+    second = F.col(order[1][0]).cast("double")
+    inner = cut_points(df.where(alone), second, max(1, len(cuts) - len(set(cuts)) + len(common)))
+    part = F.when(alone, -bucket_of(second, inner) if order[1][1] else bucket_of(second, inner)).otherwise(0)
+    return (-b if desc else b).cast("long") * (2 * len(inner) + 2) + part
+
+
+def global_row_number(df: DataFrame, group_cols: list[str], order: list[tuple[str, bool]],
+                      n_buckets: int | None = None, name: str = "rn") -> DataFrame:
+    """1-based row number within each group for the order [(column, descending), ...]."""
+    b = row_buckets(df, order, n_buckets)
+    here = [*group_cols, *([] if b is None else ["_b"])]
+    number = F.row_number().over(Window.partitionBy(*here).orderBy(*[_order(c, dsc) for c, dsc in order]))
+    if b is None:
+        return df.withColumn(name, number.cast("bigint"))
+    d = df.withColumn("_b", b)
+    d = join_null_safe(d, _offsets(d, group_cols, {"_o": F.count("*")}), here, "left")
+    return d.withColumn(name, (F.col("_o") + number).cast("bigint")).drop("_b", "_o")
 
 
 def value_counts_cumulative(df: DataFrame, group_cols: list[str], value_col: str,
-                            n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                            n_buckets: int | None = None) -> DataFrame:
     """Per (group, non-null value): ``n`` rows, ``cum_n`` rows at or below it, ``total`` rows in group."""
     vals = (df.where(F.col(value_col).isNotNull())
             .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("n")))
@@ -96,7 +136,7 @@ def value_counts_cumulative(df: DataFrame, group_cols: list[str], value_col: str
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, qs: dict[str, float],
-                    method: str = "linear", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    method: str = "linear", n_buckets: int | None = None) -> DataFrame:
     """Exact quantiles of non-null `value_col` per group, one column per entry of `qs`.
 
     ``linear``: interpolate between order statistics at position q * (n - 1).

@@ -117,17 +117,18 @@ def review_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_rows(reviews(spark, tables_dir), imputed_products(spark, tables_dir))
 
 
-def fact_rows(raw_reviews: DataFrame, products: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Fact rows from raw review rows and imputed products; `carry` raw columns pass through."""
-    carry = carry or []
+def fact_rows(raw_reviews: DataFrame, products: DataFrame, carry: list[str] | None = None,
+              carry_product: list[str] | None = None) -> DataFrame:
+    """Fact rows from raw review rows and imputed products; `carry` review and `carry_product` product columns pass through."""
+    carry, carry_product = carry or [], carry_product or []
     r = _typed_with(raw_reviews, carry)
     p = products.select(
-        "product_id", "product_title", "brand", "category", "price",
+        "product_id", "product_title", "brand", "category", "price", *carry_product,
         F.col("average_rating").alias("product_avg_rating_meta"),
         F.col("rating_number").alias("product_total_ratings"))
     j = r.join(p, "product_id", "left")
     return j.select(
-        *carry,
+        *carry, *carry_product,
         "review_id", "review_text", "star_rating", "helpful_votes", "user_id", "product_id", "ts", "year", "month",
         "product_title", "brand",
         F.coalesce("category", F.lit("Unknown")).alias("category"),

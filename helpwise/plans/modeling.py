@@ -16,13 +16,13 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import safe_div
 from ..functions.text import wordlist_columns
 from ..models.stages import (FAST_NUMERICS, depth_for_leaves, fit_gbt_with_patience, load_model, logreg_pipeline,
                              numeric_stages, probability_of_one, save_model, text_stages, vector_size)
 from ..operators import evaluation as ev
 from ..operators import labels, quality, sampling
 from ..operators.joins import join_null_safe
+from ..operators.leakage import drop_leaky_columns
 from ..session import new_work_dir
 from ..sources.sinks import CSV_WRITE, read_record, write_record
 from .catalog import fact_rows, imputed_products
@@ -58,11 +58,12 @@ def fast_feature_rows(fact: DataFrame) -> DataFrame:
     return d.withColumn("price_log", F.when(F.col("price") > 0, F.log1p(F.col("price"))))
 
 
-def labelled_fact(spark: SparkSession, tables_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+def labelled_fact(spark: SparkSession, tables_dir: str, test_size: float = 0.2, seed: int = 42,
+                  carry_product: list[str] | None = None) -> DataFrame:
     """Fact rows carrying the train/test split of their raw review row."""
     raw = reviews(spark, tables_dir)
     split = sampling.assign_split(raw, test_size, seed, cols=raw.columns)
-    return fact_rows(split, imputed_products(spark, tables_dir), carry=["split"])
+    return fact_rows(split, imputed_products(spark, tables_dir), carry=["split"], carry_product=carry_product)
 
 
 def featurized(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -482,9 +483,9 @@ def assemble_numeric(df: DataFrame, columns: list[str], out_col: str = "features
 
 
 def numeric_feature_columns(df: DataFrame, label_col: str = LABEL) -> list[str]:
-    """Numeric columns other than the label and names containing '_id', 'text' or 'cleaned'."""
+    """Numeric columns other than the label, those that would give it away, and names containing '_id', 'text' or 'cleaned'."""
     numeric = {"int", "bigint", "double", "float", "smallint", "tinyint"}
-    return [c for c, t in df.dtypes if t in numeric and c != label_col
+    return [c for c, t in drop_leaky_columns(df).dtypes if t in numeric and c != label_col
             and not any(s in c for s in ("_id", "text", "cleaned"))]
 
 
@@ -493,7 +494,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     d = fast_feature_rows(labelled_fact(spark, tables_dir))
-    cols = numeric_feature_columns(d.where("split = 'train'").drop("helpful_votes", "year", "month"))
+    cols = numeric_feature_columns(d.where("split = 'train'").drop("year", "month"))
     out = assemble_numeric(d, cols)
     return out.select("review_id", "split", LABEL, F.lit(len(cols)).alias("feature_dim"),
                       vector_to_array("features").alias("features"))
@@ -600,63 +601,3 @@ def stream_score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(f"{out}/predictions").select("line_no", "review_id", "probability_helpful")
-
-
-def metadata_feature_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Basic, user, product, temporal, category and interaction features in train and test mode.
-
-    Train mode learns user, product and category statistics from the train
-    rows and writes them; test mode applies the written statistics, so test
-    labels are never read (train rows get leave-one-out helpful ratios).
-    """
-    from ..functions.text import whitespace_pieces
-    from ..operators import features as feat
-    from ..operators import profiles
-
-    out = new_work_dir(spark, "metadata_features")
-    fact = labelled_fact(spark, tables_dir).withColumn("review_length", whitespace_pieces(F.col("review_text")))
-    fact = fact.select("*", *[c.alias(n) for n, c in feat.basic_columns(F.col("review_text"), F.col("star_rating")).items()
-                              if n != "review_length"])
-    train = fact.where("split = 'train'")
-    stats = {
-        "user": profiles.entity_profile(train, "user_id", F.col("star_rating"), F.col("review_length"), "user"),
-        "product": profiles.entity_profile(train, "product_id", F.col("star_rating"), F.col("review_length"), "product"),
-        "user_target": profiles.target_stats(train, "user_id", F.col(LABEL)),
-        "product_target": profiles.target_stats(train, "product_id", F.col(LABEL)),
-        "category": train.groupBy("category").agg(F.count(F.lit(1)).alias("category_review_count")),
-    }
-    for name, df in stats.items():
-        df.write.mode("overwrite").parquet(f"{out}/stats/{name}")
-    stored = {name: spark.read.parquet(f"{out}/stats/{name}") for name in stats}
-
-    def apply(rows: DataFrame, mode: str) -> DataFrame:
-        d = join_null_safe(rows, stored["user"], ["user_id"], "left")
-        d = join_null_safe(d, stored["product"], ["product_id"], "left")
-        d = join_null_safe(d, stored["category"], ["category"], "left")
-        if mode == "train":
-            d = profiles.leave_one_out_rate(d, "user_id", LABEL, "user_helpful_ratio")
-            d = profiles.leave_one_out_rate(d, "product_id", LABEL, "product_helpful_ratio")
-        else:
-            d = profiles.apply_target_stats(d, "user_id", stored["user_target"], "user_helpful_ratio")
-            d = profiles.apply_target_stats(d, "product_id", stored["product_target"], "product_helpful_ratio")
-        d = d.fillna({"user_review_count": 0, "user_avg_rating": 3.0, "user_avg_length": 50.0, "user_rating_std": 0.0,
-                      "user_consistency": 1.0, "product_review_count": 0, "product_avg_rating": 3.0,
-                      "product_avg_length": 50.0, "product_rating_std": 0.0, "product_consistency": 1.0,
-                      "category_review_count": 0})
-        d = d.withColumn("mode", F.lit(mode))
-        cols = {**feat.temporal_columns(F.col("ts")),
-                **feat.completeness_columns(F.col("price"), F.col("product_avg_rating_meta"),
-                                            F.col("product_total_ratings")),
-                **feat.interaction_columns(F.col("star_rating"), F.col("review_length"), F.col("user_review_count"),
-                                           F.col("product_review_count"), F.col("rating_deviation"),
-                                           F.lit(0.0), F.col("price"), F.col("user_consistency"),
-                                           F.col("user_helpful_ratio"))}
-        gap = F.coalesce(F.abs(F.col("product_avg_rating_meta") - F.col("product_avg_rating")), F.lit(0.0))
-        return d.select("mode", "review_id", "user_id", "product_id", LABEL, "review_length", "review_length_log",
-                        "is_long_review", "rating_deviation", "user_review_count", "user_avg_rating",
-                        "user_consistency", "user_helpful_ratio", "product_review_count", "product_avg_rating",
-                        "product_helpful_ratio", gap.alias("meta_review_rating_gap"), "category_review_count",
-                        F.when(F.col("category_review_count") > 1000, 1).otherwise(0).cast("int")
-                        .alias("is_popular_category"), *[c.alias(n) for n, c in cols.items()])
-
-    return apply(train, "train").unionByName(apply(fact.where("split = 'test'"), "test"))

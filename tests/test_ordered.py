@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helpwise.operators.ordered import exact_quantiles, global_row_number, running_sum
+from helpwise.operators import ordered
+from helpwise.operators.ordered import exact_quantiles, global_row_number, row_buckets, running_sum
 
 
 def test_running_sum_matches_brute_force(spark):
@@ -46,3 +47,25 @@ def test_global_row_number_is_a_permutation(spark):
         rows = sorted((r["rn"], -r["v"], r["id"]) for r in out if r["g"] == g)
         assert [r[0] for r in rows] == list(range(1, 251))
         assert [r[1:] for r in rows] == sorted(r[1:] for r in rows)
+
+
+def test_a_common_value_spreads_over_several_buckets(spark):
+    # 900 of 1,000 rows share one score; the rest of the order is the id.
+    rows = [(i, 0.5 if i % 10 else i / 1000) for i in range(1000)]
+    df = spark.createDataFrame(rows, "id long, score double").repartition(7)
+    for down in ((True, False), (False, True), (True, True)):
+        order = [("score", down[0]), ("id", down[1])]
+        got = [(r["id"]) for r in global_row_number(df, [], order, n_buckets=10).orderBy("rn").collect()]
+        signs = [-1 if d else 1 for d in down]
+        assert got == [i for i, _ in sorted(rows, key=lambda r: (signs[0] * r[1], signs[1] * r[0]))]
+        sizes = [r["count"] for r in df.groupBy(row_buckets(df, order, 10).alias("b")).count().collect()]
+        assert max(sizes) < 250
+
+
+def test_buckets_follow_the_row_count(spark, monkeypatch):
+    df = spark.range(3000).selectExpr("cast(id as double) v")
+    assert ordered.cut_points(df, df.v) == []
+    monkeypatch.setattr(ordered, "ROWS_IN_BUCKET", 100)
+    assert len(ordered.cut_points(df, df.v)) == 29
+    monkeypatch.setattr(ordered, "ROWS_IN_BUCKET", 10)
+    assert 290 < len(set(ordered.cut_points(df, df.v))) < 300
