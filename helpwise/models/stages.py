@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import math
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, SQLTransformer, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
 from ..sources.sinks import read_record, write_record
 
 # The seventeen numeric review features, in vector order.
@@ -28,6 +30,9 @@ FAST_NUMERICS = [
 ]
 
 
+ROWS_IN_TASK = 10_000  # at least, where boosted trees grow
+
+
 def fill_stage(columns: list[str], value: float = 0.0, suffix: str = "_f") -> SQLTransformer:
     """Fill NULL (and NaN) numerics with a constant before assembly; the filled copies end in `suffix`."""
     exprs = ", ".join(f"coalesce(nanvl(cast(`{c}` as double), {value}D), {value}D) AS `{c}{suffix}`" for c in columns)
@@ -91,25 +96,71 @@ def best_round(losses: list[float], patience: int) -> tuple[int, bool]:
     return best + 1, False
 
 
-def fit_gbt_with_patience(train: DataFrame, numerics: list[str], label_col: str, weight_col: str, validation_col: str,
-                          max_iter: int = 500, patience: int = 50, **params) -> PipelineModel:
-    """Boosted trees with as many rounds as serve the validation rows best.
+def stored_features(features: PipelineModel, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """`columns` and the feature vector of all rows, written once and read back for repeated passes.
+
+    An assembled vector's schema names every single feature, 20,000 of them with
+    text.  Classifiers ship that schema with each task of each iteration, which
+    costs more than the iteration itself, so only the number of features is kept.
+    """
+    ready = features.transform(rows)
+    bare = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": vector_size(ready)}})
+    path = f"{new_work_dir(rows.sparkSession, 'training')}/features"
+    ready.select(bare, *columns).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def fit_on_stored(pipeline: Pipeline, rows: DataFrame, columns: list[str]) -> PipelineModel:
+    """Fit a pipeline whose last stage is a classifier that needs `columns` beside the features."""
+    *features, classifier = pipeline.getStages()
+    features = Pipeline(stages=features).fit(rows)
+    return PipelineModel([*features.stages, classifier.fit(stored_features(features, rows, columns))])
+
+
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The boosted model as it was after its first `rounds` trees."""
+    own, gateway = model._java_obj, SparkContext._gateway
+    jvm = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(jvm.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for i, tree in zip(range(rounds), own.trees(), strict=False):
+        trees[i], weights[i] = tree, model.treeWeights[i]
+    cut = jvm.classification.GBTClassificationModel(own.uid(), trees, weights, own.numFeatures(), own.numClasses())
+    return GBTClassificationModel(own.copyValues(cut, jvm.param.ParamMap.empty()))
+
+
+def grow_trees(gbt: GBTClassifier, ready: DataFrame, validation_col: str, patience: int = 50) -> GBTClassificationModel:
+    """Boosted trees on stored features, with as many rounds as serve the validation rows best.
 
     Trees grow on the rows outside validation until `patience` rounds bring no
-    lower validation loss or `max_iter` is reached; the model is then cut back
-    to its best round.  Rounds are the same however many are asked for, so the
-    number is found with a few growing fits.
+    lower validation loss or the classifier's own limit is reached; the model is
+    then cut back to its best round.  Most models settle in the first fit; one
+    that does not is grown again to twice the size.
+
+    A tree takes a few short jobs, so few rows are kept in few tasks.
     """
-    grow, held = train.where(~F.col(validation_col)), train.where(F.col(validation_col))
-    rounds = min(max_iter, patience + 10)
+    grow, held = ready.where(~F.col(validation_col)), ready.where(F.col(validation_col)).persist()
+    grow = grow.coalesce(math.ceil(grow.count() / ROWS_IN_TASK) or 1).persist()
+    most = gbt.getMaxIter()
+    rounds = min(most, patience + 10)
     while True:
-        model = gbt_pipeline(numerics, label_col, weight_col, max_iter=rounds, **params).fit(grow)
-        ready = PipelineModel(model.stages[:-1]).transform(held)
-        best, settled = best_round(model.stages[-1].evaluateEachIteration(ready), patience)
-        if settled or rounds == max_iter:
+        model = gbt.copy({gbt.maxIter: rounds}).fit(grow)
+        best, settled = best_round(model.evaluateEachIteration(held), patience)
+        if settled or rounds == most:
             break
-        rounds = min(max_iter, 2 * rounds)
-    return model if best == rounds else gbt_pipeline(numerics, label_col, weight_col, max_iter=best, **params).fit(grow)
+        rounds = min(most, 2 * rounds)
+    grow.unpersist()
+    held.unpersist()
+    return first_rounds(model, best)
+
+
+def fit_gbt_with_patience(train: DataFrame, numerics: list[str], label_col: str, weight_col: str, validation_col: str,
+                          max_iter: int = 500, patience: int = 50, **params) -> PipelineModel:
+    """Boosted trees over `numerics`, stopped and cut as in `grow_trees`."""
+    *features, gbt = gbt_pipeline(numerics, label_col, weight_col, max_iter=max_iter, **params).getStages()
+    features = Pipeline(stages=features).fit(train)
+    ready = stored_features(features, train, [label_col, weight_col, validation_col])
+    return PipelineModel([*features.stages, grow_trees(gbt, ready, validation_col, patience)])
 
 
 def probability_of_one(df: DataFrame, prob_col: str = "probability", raw_col: str = "rawPrediction",

@@ -9,7 +9,6 @@ records are written under the session's checkpoint folder.
 from __future__ import annotations
 
 import time
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import wordlist_columns
-from ..models.stages import (FAST_NUMERICS, depth_for_leaves, fit_gbt_with_patience, load_model, logreg_pipeline,
+from ..models.stages import (FAST_NUMERICS, depth_for_leaves, fit_gbt_with_patience, fit_on_stored, load_model, logreg_pipeline,
                              numeric_stages, probability_of_one, save_model, text_stages, vector_size)
 from ..operators import evaluation as ev
 from ..operators import labels, quality, sampling
@@ -37,10 +36,12 @@ FAST_COLUMNS = ["review_id", "user_id", "product_id", "is_helpful", "cleaned_tex
 
 # --- features ------------------------------------------------------------------------
 
-def fast_feature_rows(fact: DataFrame) -> DataFrame:
+def fast_feature_rows(fact: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Add the seventeen numeric text, rating, user and product features to fact rows.
 
     User and product statistics are grouped aggregates joined back on the key.
+    They are counted over `counted` (user_id, product_id, star_rating) if given:
+    the raw reviews of the same rows, which spares joining the catalogue again.
     """
     w = wordlist_columns(F.col("review_text"))
     length = F.length("review_text").cast("int")
@@ -50,9 +51,10 @@ def fast_feature_rows(fact: DataFrame) -> DataFrame:
     d = d.drop("review_length").withColumnRenamed("review_length_c", "review_length")
     d = d.withColumn("review_length_log", F.when(F.col("review_length") > 0, F.log1p(F.col("review_length").cast("double")))
                      .otherwise(F.lit(0.0)))
-    users = d.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_review_count"),
+    counted = fact if counted is None else counted
+    users = counted.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_review_count"),
                                      F.avg("star_rating").alias("user_avg_rating"))
-    prods = d.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_review_count"),
+    prods = counted.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_review_count"),
                                         F.avg("star_rating").alias("product_avg_rating"))
     d = join_null_safe(join_null_safe(d, users, ["user_id"], "left"), prods, ["product_id"], "left")
     return d.withColumn("price_log", F.when(F.col("price") > 0, F.log1p(F.col("price"))))
@@ -66,16 +68,23 @@ def labelled_fact(spark: SparkSession, tables_dir: str, test_size: float = 0.2,
     return fact_rows(split, imputed_products(spark, tables_dir), carry=["split"], carry_product=carry_product)
 
 
+def fast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fast features for every fact row, with split and raw text."""
+    raw = reviews(spark, tables_dir).select("user_id", F.col("parent_asin").alias("product_id"),
+                                            F.col("rating").cast("double").alias("star_rating"))
+    return fast_feature_rows(labelled_fact(spark, tables_dir), raw)
+
+
 def featurized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fast features for every fact row, with split and raw text, persisted for repeated fits."""
-    d = fast_feature_rows(labelled_fact(spark, tables_dir))
+    """Fast features persisted for repeated fits."""
+    d = fast_features(spark, tables_dir)
     return d.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def featurize_reviews_fast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole feature job (fast preset): fill, pack the 17 numerics, save the stages, write the table."""
     out = out_dir or new_work_dir(spark, "features_fast")
-    d = fast_feature_rows(labelled_fact(spark, tables_dir))
+    d = fast_features(spark, tables_dir)
     stages = Pipeline(stages=numeric_stages(FAST_NUMERICS, "features")).fit(d)
     stages.write().overwrite().save(f"{out}/stages")
     table = stages.transform(d).select(*FAST_COLUMNS, "features")
@@ -87,7 +96,7 @@ def featurize_reviews_full(spark: SparkSession, tables_dir: str, num_features: i
                            out_dir: str | None = None) -> DataFrame:
     """Fast features plus hashed TF-IDF of the text (IDF fitted on train rows), packed into one vector."""
     out = out_dir or new_work_dir(spark, "features_full")
-    d = fast_feature_rows(labelled_fact(spark, tables_dir))
+    d = fast_features(spark, tables_dir)
     pipe = Pipeline(stages=[*numeric_stages(FAST_NUMERICS), *text_stages("review_text", num_features, min_doc_freq),
                             _assembler(["numeric_features", "text_tfidf"])])
     model = pipe.fit(d.where("split = 'train'"))
@@ -109,7 +118,7 @@ def _assembler(inputs):
 
 def _metrics(scored: DataFrame, names: list[str]) -> DataFrame:
     """Metric rows (metric, value) for a frame with `is_helpful` and `p`."""
-    s = scored.withColumn("_g", F.lit("m"))
+    s = scored.select(F.lit("m").alias("_g"), LABEL, "p").persist(StorageLevel.MEMORY_AND_DISK)
     a = ev.areas(s, "_g", LABEL, "p").first()
     c = ev.confusion_counts(s, "_g", LABEL, "p", 0.5)
     b = ev.binary_metrics(c, "_g").first()
@@ -117,6 +126,7 @@ def _metrics(scored: DataFrame, names: list[str]) -> DataFrame:
     values = {"auc_pr": a["auc_pr"], "auc_roc": a["auc_roc"], "accuracy": b["accuracy"],
               "precision_weighted": w["precision_weighted"], "recall_weighted": w["recall_weighted"],
               "f1_weighted": w["f1_weighted"]}
+    s.unpersist()
     return scored.sparkSession.createDataFrame([(n, float(values[n] or 0.0)) for n in names], "metric string, value double")
 
 
@@ -137,7 +147,7 @@ def fit_logreg(spark: SparkSession, tables_dir: str, out_dir: str, num_features:
     train, weight = _weighted_train(d.where("split = 'train'"), clamp=None)
     pipe = logreg_pipeline(FAST_NUMERICS, "review_text", LABEL, "weight", num_features, min_doc_freq, reg_param,
                            elastic_net, max_iter)
-    model = pipe.fit(train)
+    model = fit_on_stored(pipe, train, [LABEL, "weight"])
     test = d.where("split = 'test'")
     scored = model.transform(test)
     dim = vector_size(scored)
@@ -268,113 +278,6 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/comparison")
 
 
-# --- tuning ------------------------------------------------------------------------------
-
-def _cv_scores(configs: list[dict], train: DataFrame, build, k: int, parallelism: int = 4,
-               validation: bool = False) -> DataFrame:
-    """Fit every (config, fold) in parallel driver threads and return held-out (config, fold, label, p) rows.
-
-    Fits are independent Spark jobs, so running a few at once keeps the
-    cluster busy while each one waits on its own stages.
-    """
-    def one(args):
-        ci, fold = args
-        fit_rows = train.where(F.col("fold") != fold)
-        if validation:
-            fit_rows = _gbt_frame(fit_rows)
-        model = build(configs[ci])(fit_rows)
-        held = model.transform(train.where(F.col("fold") == fold))
-        return held.select(F.lit(ci).alias("config"), F.lit(fold).alias("fold"), LABEL,
-                           probability_of_one(held).alias("p"))
-
-    jobs = [(ci, f) for ci in range(len(configs)) for f in range(k)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        frames = list(pool.map(one, jobs))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def _fold_table(scores: DataFrame) -> DataFrame:
-    tagged = scores.withColumn("_g", F.concat_ws(":", F.col("config").cast("string"), F.col("fold").cast("string")))
-    a = ev.areas(tagged, "_g", LABEL, "p")
-    parts = F.split("_g", ":")
-    return a.select(parts[0].cast("int").alias("config"), parts[1].cast("int").alias("fold"), "auc_pr")
-
-
-def _leaderboard(spark: SparkSession, folds: DataFrame, configs: list[dict], extra_stats: bool) -> list[dict]:
-    rows = folds.groupBy("config").agg(F.avg("auc_pr").alias("mean_auc_pr"), F.stddev_samp("auc_pr").alias("std_auc_pr"),
-                                       F.min("auc_pr").alias("min_auc_pr"), F.max("auc_pr").alias("max_auc_pr")).collect()
-    stats = {r["config"]: r.asDict() for r in rows}
-    order = sorted(range(len(configs)), key=lambda i: (-(stats[i]["mean_auc_pr"] or 0.0), i))
-    board = []
-    for rank, i in enumerate(order, start=1):
-        s = stats[i]
-        row = {**configs[i], "mean_auc_pr": s["mean_auc_pr"], "std_auc_pr": s["std_auc_pr"]}
-        if extra_stats:
-            row.update(min_auc_pr=s["min_auc_pr"], max_auc_pr=s["max_auc_pr"])
-        row["rank"] = rank
-        board.append(row)
-    return board
-
-
-def tune_logreg_grid(spark: SparkSession, tables_dir: str, k: int = 3, parallelism: int = 4) -> DataFrame:
-    """3-fold grid over hashed features, minimum document frequency and regularisation; best refitted."""
-    out = new_work_dir(spark, "tune_logreg")
-    d = featurized(spark, tables_dir)
-    train, weight = _weighted_train(d.where("split = 'train'"), clamp=None)
-    train = sampling.stratified_kfold(train, LABEL, k, 42, cols=["review_id", "user_id", "ts", "review_text",
-                                                                  "star_rating", "helpful_votes"])
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    configs = [{"num_features": nf, "min_doc_freq": md, "reg_param": rp}
-               for nf in (20000, 50000) for md in (5, 10) for rp in (0.0, 0.01)]
-
-    def build(c):
-        return logreg_pipeline(FAST_NUMERICS, "review_text", LABEL, "weight", c["num_features"], c["min_doc_freq"],
-                               c["reg_param"], 0.0, 100).fit
-
-    folds = _fold_table(_cv_scores(configs, train, build, k, parallelism))
-    board = _leaderboard(spark, folds, configs, extra_stats=False)
-    best = configs[[i for i, c in enumerate(configs) if c == {kk: board[0][kk] for kk in configs[0]}][0]]
-    best_model = build(best)(train)
-    save_model(best_model, f"{out}/best", {"id_col": "review_id", "features_col": "features",
-                                            "numFeatures": best["num_features"] + len(FAST_NUMERICS), **best})
-    train.unpersist()
-    d.unpersist()
-    schema = ("num_features int, min_doc_freq int, reg_param double, mean_auc_pr double, std_auc_pr double, "
-              "rank int")
-    return spark.createDataFrame([(b["num_features"], b["min_doc_freq"], b["reg_param"], b["mean_auc_pr"],
-                                   b["std_auc_pr"], b["rank"]) for b in board], schema)
-
-
-def tune_gbt_grid(spark: SparkSession, tables_dir: str, k: int = 3, parallelism: int = 4) -> DataFrame:
-    """3-fold stratified grid over leaves and learning rate by AUC-PR; best refitted and saved."""
-    out = new_work_dir(spark, "tune_gbt")
-    d = featurized(spark, tables_dir)
-    train, weight = _weighted_train(d.where("split = 'train'"), clamp=(0.1, 10.0))
-    train = sampling.stratified_kfold(train, LABEL, k, 42, cols=["review_id", "user_id", "ts", "review_text",
-                                                                  "star_rating", "helpful_votes"])
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    configs = [{"num_leaves": nl, "learning_rate": lr} for nl in (31, 50, 100) for lr in (0.05, 0.1, 0.15)]
-
-    def build(c):
-        return lambda rows: fit_gbt_with_patience(rows, FAST_NUMERICS, LABEL, "weight", "is_val", **{**GBT_PARAMS, **c})
-
-    folds = _fold_table(_cv_scores(configs, train, build, k, parallelism, validation=True))
-    board = _leaderboard(spark, folds, configs, extra_stats=True)
-    best = {"num_leaves": board[0]["num_leaves"], "learning_rate": board[0]["learning_rate"]}
-    best_model = build(best)(_gbt_frame(train))
-    save_model(best_model, f"{out}/best", {"id_col": "review_id", "features_col": "features",
-                                            "numFeatures": len(FAST_NUMERICS), **best})
-    train.unpersist()
-    d.unpersist()
-    schema = ("num_leaves int, learning_rate double, mean_auc_pr double, std_auc_pr double, min_auc_pr double, "
-              "max_auc_pr double, rank int")
-    return spark.createDataFrame([(b["num_leaves"], b["learning_rate"], b["mean_auc_pr"], b["std_auc_pr"],
-                                   b["min_auc_pr"], b["max_auc_pr"], b["rank"]) for b in board], schema)
-
-
 # --- self-training ---------------------------------------------------------------------------
 
 def arrival_feature_rows(spark: SparkSession, tables_dir: str, kept: DataFrame) -> DataFrame:
@@ -493,7 +396,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train's numeric column list packed into one vector for train and test rows alike."""
     from pyspark.ml.functions import vector_to_array
 
-    d = fast_feature_rows(labelled_fact(spark, tables_dir))
+    d = fast_features(spark, tables_dir)
     cols = numeric_feature_columns(d.where("split = 'train'").drop("year", "month"))
     out = assemble_numeric(d, cols)
     return out.select("review_id", "split", LABEL, F.lit(len(cols)).alias("feature_dim"),
@@ -537,7 +440,7 @@ def weak_labels_kmeans(spark: SparkSession, tables_dir: str, seed: int = 42) ->
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler
 
-    d = fast_feature_rows(labelled_fact(spark, tables_dir))
+    d = fast_features(spark, tables_dir)
     v = assemble_numeric(d, FAST_NUMERICS, "raw_features")
     scaled = StandardScaler(inputCol="raw_features", outputCol="features").fit(v).transform(v)
     clustered = KMeans(k=2, maxIter=20, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled) \
