@@ -95,18 +95,23 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
-def fit_document_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """The toxicity model learnt from labels outside the held-out fifth."""
-    return toxicity.fit_toxicity(docs, labels.where(~held_out()))
+def judge_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
+    """The `keep` columns of all documents with score and rejected; learns from labels outside the held-out fifth.
+
+    Texts are scored once and stored, so the languages' thresholds can use every labelled score.
+    """
+    known = labels.where(~held_out())
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, known))
+    scored = stored(scored.select(*keep, "score"), "toxicity")
+    return scored.withColumn("rejected", toxicity.is_toxic(toxicity.calibrate_languages(scored, known)))
 
 
 def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; `rejected` is the decision at its language's own threshold."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    model = fit_document_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
-        F.col("toxic").alias("rejected"))
+    judged = judge_toxicity(docs, read_table(spark, tables_dir, "labels"), ["doc_id", "lang"])
+    return judged.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         "rejected")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

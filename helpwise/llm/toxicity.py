@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -224,37 +224,53 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
 @dataclass
 class ToxicityModel:
     network: TextCnn
-    thresholds: dict[str, float]  # by language; others take 0.5
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                 lang: str = "lang", max_rows: int = 4000) -> ToxicityModel:
+                 max_rows: int = 4000) -> ToxicityModel:
     """Train on at most `max_rows` labelled documents, chosen by a hash of the key before any text is read.
 
-    Rows without a label are skipped.  Decision thresholds are calibrated per
-    language where at least 20 rows of either class are there; scores never see
-    the language.
+    Rows without a label are skipped.  Decisions by language come from `calibrate_languages`.
     """
-    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(
-        F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
-    chosen = known.orderBy(F.xxhash64("key"), "label").limit(max_rows)
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    chosen = known_labels(labels, key, label).orderBy(F.xxhash64("key"), "label").limit(max_rows)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sample = rows.join(F.broadcast(chosen), "key").toPandas().sort_values(["key", "text", "label"], ignore_index=True)
-    texts, labels = sample["text"].tolist(), sample["label"].to_numpy(float)
-    network = train_text_cnn(texts, labels)
+    return ToxicityModel(train_text_cnn(sample["text"].tolist(), sample["label"].to_numpy(float)))
+
+
+def known_labels(labels: DataFrame, key: str, label: str) -> DataFrame:
+    return labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+
+
+def calibrate_languages(scored: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "toxic", lang: str = "lang",
+                        bins: int = 1000) -> dict[str, float]:
+    """The decision threshold of every language from all of its labelled documents.
+
+    `scored` has key, language and score; scores never see the language.  Labels
+    are counted by language and score bin, and the cut between two bins with the
+    highest F1 is taken.  A language with fewer than 20 labelled rows of either
+    class has none.
+    """
+    rows = scored.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.floor(F.col("score") * bins).alias("bin"))
+    counts = rows.where("lang IS NOT NULL").join(known_labels(labels, key, label), "key").groupBy("lang", "bin").agg(
+        F.sum("label").alias("toxic"), F.count("*").alias("rows")).toPandas()
     thresholds = {}
-    scores = TextScorer(network).scores(texts)
-    for language, own in sample.groupby("lang").indices.items():
-        if min(labels[own].sum(), (1 - labels[own]).sum()) >= 20:
-            thresholds[language] = best_threshold(scores[own], labels[own])
-    return ToxicityModel(network, thresholds)
+    for language, own in counts.sort_values("bin", ascending=False).groupby("lang"):
+        toxic, rows = own["toxic"].sum(), own["rows"].sum()
+        if min(toxic, rows - toxic) >= 20:
+            f1 = 2 * own["toxic"].cumsum() / (own["rows"].cumsum() + toxic)
+            best = int(f1.to_numpy().argmax())
+            lower = (own["bin"].iloc[best + 1] + 1) / bins if best + 1 < len(own) else 0.0
+            thresholds[language] = (own["bin"].iloc[best] / bins + lower) / 2
+    return thresholds
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Add score (0 to 1) and toxic (score at or above the language's threshold) to `docs`.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """Add score (0 to 1) to `docs`, replacing a column of that name.
 
     Every whole text is scored; null and empty texts score like a text without
-    any known word.  Existing columns named score or toxic are replaced.
+    any known word.
     """
     network = docs.sparkSession.sparkContext.broadcast(model.network)
 
@@ -264,7 +280,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", la
         for batch in batches:
             yield pd.Series(scorer.scores(batch))
 
+    return docs.withColumn("score", scored(F.col(text)))
+
+
+def is_toxic(thresholds: dict[str, float], lang: str = "lang") -> Column:
+    """Whether `score` reaches the threshold of the row's language."""
     threshold = F.lit(0.5)
-    for language, value in model.thresholds.items():
+    for language, value in thresholds.items():
         threshold = F.when(F.col(lang) == language, value).otherwise(threshold)
-    return docs.withColumn("score", scored(F.col(text))).withColumn("toxic", F.col("score") >= threshold)
+    return F.col("score") >= threshold
