@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helpwise.llm import jobs, mixing, packing, pii, text_links, toxicity
+from helpwise.llm import jobs, mixing, packing, pii, text_links
 from helpwise.llm.common import stored
 from helpwise.llm.vocabulary import default_vocabulary
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects at their language's threshold."""
-    model = jobs.fit_document_toxicity(docs, jobs.read_table(spark, sf_dir, "labels"))
-    rows = docs.select(F.struct("*").alias("row"), "text", "lang")
-    return toxicity.score_toxicity(rows, model).where(~F.col("toxic")).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang")
+    judged = jobs.judge_toxicity(rows, jobs.read_table(spark, sf_dir, "labels"), ["row", "doc_id", "lang"])
+    return judged.where(~F.coalesce("rejected", F.lit(False))).select("row.*")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
