@@ -12,16 +12,26 @@ from pyspark.sql import functions as F
 
 from helpwise.session import new_work_dir
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH = 1000
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write `df` once to the shared work folder and read it back.
 
     Later steps start from the files, so a lost executor costs no recomputation
-    and every reader sees the same rows.
+    and every reader sees the same rows.  Python gets BATCH rows at a time
+    meanwhile, since whole texts make Spark's usual batches large.
     """
-    path = f"{new_work_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, job)}/rows"
+    usual = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(min(BATCH, int(usual)) if int(usual) > 0 else BATCH))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def map_groups(rows: DataFrame, group: str, run, schema: str) -> DataFrame:
