@@ -98,7 +98,7 @@ def read_delivered_csv(spark: SparkSession, path: str, columns: dict[str, str],
     parsed = F.from_csv("text", ", ".join(f"{c} string" for c in cells), CSV_READ)
     records = records.select("file", "record", parsed.alias("cells"))
     values = F.array(*[F.col("cells")[c] for c in cells])
-    names = F.transform(values, lambda name: F.regexp_replace(name, "^﻿", ""))
+    names = F.transform(values, lambda name: F.regexp_replace(name, "^\ufeff", ""))
     files = records.groupBy("file").agg(F.max(F.when(F.col("record") == 1, names)).alias("names"), F.max("record").alias("records"))
     files = files.select("file", _before(F.col("records") - 1, Window.orderBy("file")).alias("offset"),
                          *[F.array_position("names", name).cast("int").alias(f"at{i}") for i, name in enumerate(columns)])
