@@ -25,3 +25,11 @@ def epoch_ms_to_ts(ms: Column) -> Column:
 def short_text(c: Column) -> Column:
     """A number as text in its shortest form: 5.0 -> '5.0', 12 -> '12'."""
     return c.cast("string")
+
+
+def weighted_blend(weights: dict[str, float]) -> Column:
+    """Weighted mean of score columns; the weights must sum to 1 within 0.001."""
+    if abs(sum(weights.values()) - 1.0) > 0.001:
+        raise ValueError("blend weights must sum to 1 within 0.001")
+    first, *rest = [F.lit(weight) * F.col(name) for name, weight in weights.items()]
+    return sum(rest, first)

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import safe_div
+from ..functions.numeric import safe_div, weighted_blend
 from ..operators import evaluation as ev
 from ..operators import quality, sampling
 from ..operators.ordered import global_row_number
@@ -170,15 +170,13 @@ MODULO_KFOLD_SQL = "select score_row, sample_id, cast(sample_id % 3 as int) as f
 
 def ensemble_blend(spark: SparkSession, tables_dir: str, weight_logreg: float = 0.3, weight_gbt: float = 0.7) -> DataFrame:
     """Weighted mean of the two models' scores for samples scored by both; 1 at >= 0.5."""
-    if abs(weight_logreg + weight_gbt - 1.0) > 0.001:
-        raise ValueError("blend weights must sum to 1 within 0.001")
+    blended = weighted_blend({"logreg_score": weight_logreg, "gbt_score": weight_gbt})
     df = scores(spark, tables_dir)
     g = df.groupBy("sample_id").agg(
         F.max("label").alias("label"),
         F.count_if(F.col(G) == "logreg").alias("_nl"), F.count_if(F.col(G) == "gbt").alias("_ng"),
         F.max(F.when(F.col(G) == "logreg", F.col(S))).alias("logreg_score"),
         F.max(F.when(F.col(G) == "gbt", F.col(S))).alias("gbt_score"))
-    blended = F.lit(weight_logreg) * F.col("logreg_score") + F.lit(weight_gbt) * F.col("gbt_score")
     return (g.where((F.col("_nl") > 0) & (F.col("_ng") > 0))
             .select("sample_id", F.col("label").cast("int"), "logreg_score", "gbt_score", blended.alias("blended"))
             .withColumn("predicted", F.when(F.col("blended").isNull(), F.lit(None))
