@@ -24,7 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEXICON_ROWS = 100_000
+INLINE_ROWS = 10_000
+KINDS = ("valence", "booster", "negation", "contrast")
 CAPS_EMPHASIS = 0.733
 EXCLAMATION_EMPHASIS = 0.292
 ALPHA = 15.0
@@ -36,29 +37,52 @@ def _map(entries: dict[str, float]) -> Column:
     return F.create_map(*[x for k, v in entries.items() for x in (F.lit(k), F.lit(float(v)))])
 
 
-def load_lexicon(lexicon: DataFrame) -> dict[str, dict[str, float]]:
-    """Collect the (bounded) lexicon by kind; refuses tables over MAX_LEXICON_ROWS."""
-    n = lexicon.limit(MAX_LEXICON_ROWS + 1).count()
-    if n > MAX_LEXICON_ROWS:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_ROWS} rows; join it instead of inlining it")
-    if n == 0:
+def tokens(text: Column) -> Column:
+    return F.filter(F.split(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}'_]+"), lambda t: t != "")
+
+
+def entries_by_token(lexicon: DataFrame) -> DataFrame:
+    """One row per lower-case token and kind; of repeated entries the highest value counts."""
+    return (lexicon.where(F.col("kind").isin(*KINDS)).groupBy(F.lower("token").alias("token"), "kind")
+            .agg(F.max("valence").cast("double").alias("valence")).where("token is not null and valence is not null"))
+
+
+def own_strengths(df: DataFrame, text_col: str, entries: DataFrame) -> DataFrame:
+    """Add a map column ``_<kind>`` per kind with the strengths of the row's own words.
+
+    Texts are matched by digest, so equal texts share one set of maps and only
+    the words found in the lexicon are grouped.
+    """
+    key = F.sha2(F.col(text_col), 256)
+    words = df.select(key.alias("_key"), F.explode(F.array_distinct(F.transform(tokens(F.col(text_col)), F.lower))).alias("token"))
+    found = words.join(entries, "token").groupBy("_key").agg(*[
+        F.map_from_entries(F.collect_set(F.when(F.col("kind") == k, F.struct("token", "valence")))).alias(f"_{k}") for k in KINDS])
+    joined = df.withColumn("_key", key).join(found, "_key", "left").drop("_key")
+    return joined.withColumns({f"_{k}": F.coalesce(f"_{k}", _map({})) for k in KINDS})
+
+
+def score_sentiment(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
+    """Add compound in [-1, 1] and pos/neu/neg shares from a (token, valence, kind) lexicon of any size."""
+    entries = entries_by_token(lexicon)
+    few = entries.limit(INLINE_ROWS + 1).collect()
+    if not few:
         raise ValueError("the sentiment lexicon is empty")
-    out: dict[str, dict[str, float]] = {"valence": {}, "booster": {}, "negation": {}, "contrast": {}}
-    for r in lexicon.select(F.lower("token").alias("token"), "valence", "kind").collect():
-        out.setdefault(r["kind"], {})[r["token"]] = float(r["valence"])
-    return out
+    if len(few) > INLINE_ROWS:
+        return add_sentiment(own_strengths(df, text_col, entries), text_col, [F.col(f"_{k}") for k in KINDS]).drop(*[f"_{k}" for k in KINDS])
+    return add_sentiment(df, text_col, [_map({r["token"]: r["valence"] for r in few if r["kind"] == k}) for k in KINDS])
 
 
-def add_sentiment(df: DataFrame, text_col: str, lex: dict[str, dict[str, float]]) -> DataFrame:
+def add_sentiment(df: DataFrame, text_col: str, strengths: list[Column]) -> DataFrame:
     """Add compound in [-1, 1] and pos/neu/neg shares; blank or NULL text gives 0, 0, 1, 0.
 
-    Each lexicon map is looked up once per token into an array column; the
-    position rules then only index those arrays.
+    `strengths` are maps from token to value in the order of KINDS.  Each is
+    looked up once per token into an array column; the position rules then only
+    index those arrays.
     """
-    val, boost, neg, con = (_map(lex.get(k, {})) for k in ("valence", "booster", "negation", "contrast"))
+    val, boost, neg, con = strengths
     raw = F.coalesce(F.col(text_col), F.lit(""))
     d = df.withColumn("_raw", raw)
-    d = d.withColumn("_toks", F.filter(F.split("_raw", r"[^\p{L}\p{N}'_]+"), lambda t: t != ""))
+    d = d.withColumn("_toks", tokens(F.col("_raw")))
     d = d.withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
     d = d.withColumn("_val", F.transform("_low", lambda t: F.try_element_at(val, t)))
     d = d.withColumn("_bst", F.transform("_low", lambda t: F.coalesce(F.try_element_at(boost, t), F.lit(0.0))))

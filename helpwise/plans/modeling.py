@@ -51,15 +51,23 @@ def fast_feature_rows(fact: DataFrame, counted: DataFrame | None = None) -> Data
     d = d.drop("review_length").withColumnRenamed("review_length_c", "review_length")
     d = d.withColumn("review_length_log", F.when(F.col("review_length") > 0, F.log1p(F.col("review_length").cast("double")))
                      .otherwise(F.lit(0.0)))
-    counted = fact if counted is None else counted
-    users = counted.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_review_count"),
-                                     F.avg("star_rating").alias("user_avg_rating"))
-    prods = counted.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_review_count"),
-                                        F.avg("star_rating").alias("product_avg_rating"))
+    users, prods = review_profiles(fact if counted is None else counted)
     d = join_null_safe(join_null_safe(d, users, ["user_id"], "left"), prods, ["product_id"], "left")
     return d.withColumn("price_log", F.when(F.col("price") > 0, F.log1p(F.col("price"))))
 
 
+def review_profiles(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Review count and mean rating per user and per product."""
+    return tuple(counted.groupBy(f"{side}_id").agg(F.count(F.lit(1)).alias(f"{side}_review_count"),
+                                                   F.avg("star_rating").alias(f"{side}_avg_rating")) for side in ("user", "product"))
+
+
+def rated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User, product and rating of every raw review."""
+    return reviews(spark, tables_dir).select("user_id", F.col("parent_asin").alias("product_id"),
+                                             F.col("rating").cast("double").alias("star_rating"))
+
+
 def labelled_fact(spark: SparkSession, tables_dir: str, test_size: float = 0.2, seed: int = 42,
                   carry_product: list[str] | None = None) -> DataFrame:
     """Fact rows carrying the train/test split of their raw review row."""
@@ -70,9 +78,7 @@ def labelled_fact(spark: SparkSession, tables_dir: str, test_size: float = 0.2,
 
 def fast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fast features for every fact row, with split and raw text."""
-    raw = reviews(spark, tables_dir).select("user_id", F.col("parent_asin").alias("product_id"),
-                                            F.col("rating").cast("double").alias("star_rating"))
-    return fast_feature_rows(labelled_fact(spark, tables_dir), raw)
+    return fast_feature_rows(labelled_fact(spark, tables_dir), rated(spark, tables_dir))
 
 
 def featurized(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,17 +286,19 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- self-training ---------------------------------------------------------------------------
 
-def arrival_feature_rows(spark: SparkSession, tables_dir: str, kept: DataFrame) -> DataFrame:
-    """Featurise arriving review rows as at training: product side from the fact job, profiles from reviews."""
-    from .catalog import review_fact
-
-    products = imputed_products(spark, tables_dir).select(
-        "product_id", "price", F.col("average_rating").alias("product_avg_rating_meta"))
-    base = fast_feature_rows(review_fact(spark, tables_dir))
-    users = base.groupBy("user_id").agg(F.first("user_review_count").alias("user_review_count"),
-                                        F.first("user_avg_rating").alias("user_avg_rating"))
-    prods = base.groupBy("product_id").agg(F.first("product_review_count").alias("product_review_count"),
-                                           F.first("product_avg_rating").alias("product_avg_rating"))
+def stored_profiles(spark: SparkSession, tables_dir: str, folder: str) -> list[DataFrame]:
+    """Product prices and user and product profiles, written to `folder` once for all batches that need them."""
+    products = imputed_products(spark, tables_dir).select("product_id", "price")
+    found = []
+    for name, table in zip(("products", "users", "reviewed"), (products, *review_profiles(rated(spark, tables_dir))), strict=True):
+        table.write.parquet(f"{folder}/{name}")
+        found.append(spark.read.parquet(f"{folder}/{name}"))
+    return found
+
+
+def arrival_feature_rows(kept: DataFrame, profiles: list[DataFrame]) -> DataFrame:
+    """Featurise arriving review rows as at training from the tables of `stored_profiles`."""
+    products, users, prods = profiles
     rows = kept.join(products, "product_id", "left").withColumn("price", F.coalesce("price", F.lit(0.0)))
     w = wordlist_columns(F.col("review_text"))
     rows = rows.select("*", *[c.alias(n) for n, c in w.items()],
@@ -320,7 +328,8 @@ def self_train_gbt(spark: SparkSession, tables_dir: str, rounds: int = 2, min_pr
     train_all, weight = _weighted_train(d.where("split = 'train'"), clamp=(0.1, 10.0))
     train_all = _gbt_frame(train_all)
     fit_rows, val_rows = train_all.where(~F.col("is_val")), train_all.where("is_val")
-    unlabelled = arrival_feature_rows(spark, tables_dir, kept_rows_of(spark, ingest(spark, tables_dir, f"{out}/stream")))
+    arrivals = kept_rows_of(spark, ingest(spark, tables_dir, f"{out}/stream"))
+    unlabelled = arrival_feature_rows(arrivals, stored_profiles(spark, tables_dir, f"{out}/profiles"))
     unlabelled = unlabelled.persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(rows):
@@ -480,8 +489,8 @@ def stream_score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each arriving review with the saved boosted-tree model as its micro-batch lands.
 
     Scores are appended per batch (idempotent on replay) to a prediction
-    table; product attributes and user/product profiles are static tables
-    joined to each batch.
+    table; product prices and user and product profiles are written once before
+    the stream and joined to each batch.
     """
     from ..streaming.ingest import FACT_SCHEMA
     from .streams import ingest
@@ -491,10 +500,10 @@ def stream_score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit_gbt(spark, tables_dir, model_dir)[2].unpersist()
     model, sidecar = load_model(model_dir)
     stream_dir = ingest(spark, tables_dir, f"{out}/stream")
+    profiles = stored_profiles(spark, tables_dir, f"{out}/profiles")
 
     def handle(batch, batch_id):
-        rows = arrival_feature_rows(spark, tables_dir, batch)
-        scored = score_frame(model, sidecar, rows).select(
+        scored = score_frame(model, sidecar, arrival_feature_rows(batch, profiles)).select(
             "line_no", "review_id", "probability_helpful")
         (scored.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out}/predictions"))

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from ..functions.text import whitespace_pieces
 from ..operators import features as feat
 from ..operators import labels, profiles, reports
-from ..operators.sentiment import add_sentiment, agreement_columns, dominant_sentiment, load_lexicon
+from ..operators.sentiment import agreement_columns, dominant_sentiment, score_sentiment
 from ..sources.tables import read_table
 from .reviews import KEYS, reviews
 
 
 def scored_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lex = load_lexicon(read_table(spark, tables_dir, "sentiment_lexicon"))
-    return add_sentiment(reviews(spark, tables_dir), "text", lex)
+    return score_sentiment(reviews(spark, tables_dir), "text", read_table(spark, tables_dir, "sentiment_lexicon"))
 
 
 def lexicon_sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
