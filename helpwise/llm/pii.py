@@ -1,10 +1,12 @@
 """Personal data in texts: fixed patterns plus a character-level tagger.
 
 The tagger is a bidirectional LSTM with a linear-chain CRF, trained in numpy
-from labelled spans.  It reads overlapping windows around every place that
-could hold personal data (an at sign, or four digits close together, without
-which none of the kinds can be written), and the windows' tags are reconciled
-in the document's own positions.
+from labelled spans.  It finds what the patterns lose: cards that run on into an
+expiry date, a check number or another card, and phone numbers without a plus
+sign.  It reads overlapping windows around every place that could hold personal
+data (an at sign, or four digits close together, without which none of the kinds
+can be written), and the windows' tags are reconciled in the document's own
+positions.
 """
 
 from __future__ import annotations
@@ -26,7 +28,10 @@ LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ012345678
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+LOCAL_PHONE = re.compile(r"(?<![\w+.(-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![\w-]|\.[0-9])")
+DIGITS = re.compile(r"(?<![0-9])[0-9]++")
 NOT_DIGIT = re.compile(r"[^0-9]")
+LONGEST_CARD = 38  # 19 digits and what separates them
 
 
 def luhn(digits: str) -> bool:
@@ -224,7 +229,7 @@ def labelled_windows(text: str, spans: list[Span]) -> tuple[list[str], np.ndarra
     for kind, start, end in spans:
         tags[start:end] = KINDS.index(kind) + 1
     starts = windows(text)
-    return [text[s:s + WINDOW] for s in starts], np.array([tags[s:s + WINDOW] for s in starts]).reshape(-1, WINDOW)
+    return [text[s:s + WINDOW] for s in starts], np.array([tags[s:s + WINDOW] for s in starts], np.int64).reshape(-1, WINDOW)
 
 
 def train_tagger(texts: list[str], spans: list[list[Span]], max_windows: int = 4000) -> SpanTagger:
@@ -272,27 +277,45 @@ def close(known, found: list[list[Span]], texts: list[str]) -> None:
             found[i].append((KINDS[tags[a] - 1], start + int(a), start + int(b)))
 
 
-def sound(kind: str, found: str) -> bool:
-    """Whether a tagged string can be what its kind says."""
-    digits = NOT_DIGIT.sub("", found)
-    if kind == "email":
-        return next(emails(found), None) == (kind, 0, len(found))
-    if kind == "ip":
-        return pattern_spans(found)[:1] == [(kind, 0, len(found))]
-    return 10 <= len(digits) <= 15 if kind == "phone" else 14 <= len(digits) <= 19 and luhn(digits)
+def cards_within(text: str, start: int, end: int) -> Iterator[Span]:
+    """Cards in or around tagged digits: whole groups of digits that pass the Luhn check together, 16 digits preferred."""
+    low, high = max(0, start - LONGEST_CARD), min(len(text), end + LONGEST_CARD)
+    groups = [m.span() for m in DIGITS.finditer(text, low, high) if m.end() < high or high == len(text)]
+    free = 0
+    for i, (first, _) in enumerate(groups):
+        if first < free:
+            continue
+        digits, last, able = "", first, []
+        for a, b in groups[i:i + 19]:
+            if len(digits) + b - a > 19 or text[last:a] not in ("", " ", "-"):
+                break
+            digits, last = digits + text[a:b], b
+            if len(digits) >= 14 and luhn(digits):
+                able.append((abs(len(digits) - 16), b))
+        if able:
+            free = min(able)[1]
+            if first < end and free > start:
+                yield "card", first, free
 
 
-def merged(base: list[Span], more: list[Span], text: str) -> list[Span]:
-    """All of `base`, and those of `more` that touch none of it and are sound for their kind.
+def exact_spans(kind: str, start: int, end: int, text: str) -> list[Span]:
+    """What a tagged stretch holds, cut to the exact form of its kind; nothing if it cannot be that."""
+    if kind == "card":
+        return list(cards_within(text, start, end))
+    if kind == "phone":
+        near = LOCAL_PHONE.finditer(text, max(0, start - 5), min(len(text), end + 20))
+        return [(kind, *m.span()) for m in near if m.start() < end and m.end() > start]
+    return [(k, start + s, start + e) for k, s, e in pattern_spans(text[start:end]) if (k, s, e) == (kind, 0, end - start)]
 
-    What is left to add are data that a fixed pattern loses because it runs on
-    into other digits beside them.
-    """
-    taken = [(s, e) for _, s, e in base]
-    for kind, start, end in more:
-        if sound(kind, text[start:end]) and all(end <= s or start >= e for s, e in taken):
-            base = [*base, (kind, start, end)]
-    return ordered(base)
+
+def merged(base: list[Span], more: list[Span], text: str) -> list[Span]:
+    """All of `base`, and the exact spans of `more` that touch none of it."""
+    every = list(base)
+    for tagged in more:
+        for kind, start, end in exact_spans(*tagged, text):
+            if all(end <= s or start >= e for _, s, e in every):
+                every.append((kind, start, end))
+    return ordered(every)
 
 
 def mask(text: str | None, spans: list[Span]) -> str | None:
@@ -307,13 +330,49 @@ def mask(text: str | None, spans: list[Span]) -> str | None:
     return "".join([*parts, text[at:]])
 
 
-def fit_tagger(docs: DataFrame, text: str = "text", max_texts: int = 2000) -> SpanTagger:
-    """Train a tagger on at most `max_texts` texts, labelled by the fixed patterns and chosen by hash."""
+def made_up_texts(count: int, seed: int = 5) -> tuple[list[str], list[list[Span]]]:
+    """Made-up texts with data that the fixed patterns lose, and with numbers that are no personal data; and their spans."""
+    rng = np.random.default_rng(seed)
+
+    def number(length: int) -> str:
+        return "".join(map(str, rng.integers(10, size=length)))
+
+    def words() -> str:
+        return " ".join("".join(rng.choice([*"abcdefghilmnoprstuvé"], int(rng.integers(2, 9)))) for _ in range(int(rng.integers(1, 5))))
+
+    def card() -> tuple[str, str]:
+        body = number(15)
+        digits = next(body + d for d in "0123456789" if luhn(body + d))
+        return "card", str(rng.choice(["", " ", "-"])).join(digits[i:i + 4] for i in range(0, 16, 4))
+
+    def phone() -> tuple[str, str]:
+        a, b, c = number(3), number(3), number(4)
+        return "phone", str(rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}"]))
+
+    shapes = [lambda: [card(), ("", f" {number(2)}/{number(2)}")], lambda: [card(), ("", f" {number(3)}")],
+              lambda: [card(), ("", " "), card()], lambda: [phone()], lambda: [phone()],
+              lambda: [("", f"20{number(2)}-0{number(1)}-1{number(1)} 1{number(1)}:{number(2)}:{number(2)}")],
+              lambda: [("", "".join(rng.choice([*"0123456789abcdef"], 40)))], lambda: [("", number(int(rng.integers(4, 13))))]]
+    texts, spans = [], []
+    for i in range(count):
+        text, own = words() + " ", []
+        for kind, part in shapes[i % len(shapes)]():
+            if kind:
+                own.append((kind, len(text), len(text) + len(part)))
+            text += part
+        texts.append(f"{text} {words()}")
+        spans.append(own)
+    return texts, spans
+
+
+def fit_tagger(docs: DataFrame, text: str = "text", max_texts: int = 2000, made_up: int = 2000) -> SpanTagger:
+    """Train a tagger on at most `max_texts` texts, labelled by the fixed patterns and chosen by hash, and on `made_up` texts."""
     able = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("@|[0-9]{4}"))
     chosen = able.select(F.xxhash64("text").alias("h")).distinct().orderBy("h").limit(max_texts)
     texts = able.join(F.broadcast(chosen), F.xxhash64("text") == F.col("h")).select("text").distinct()
     sample = sorted(r["text"] for r in texts.toLocalIterator())
-    return train_tagger(sample, [pattern_spans(t) for t in sample])
+    more, spans = made_up_texts(made_up)
+    return train_tagger([*sample, *more], [*map(pattern_spans, sample), *spans])
 
 
 def find_personal_data(docs: DataFrame, tagger: SpanTagger, text: str = "text") -> DataFrame:

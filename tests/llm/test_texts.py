@@ -111,6 +111,30 @@ def test_tagger_finds_spans_and_masks_them(spark):
     assert {r.doc_id: r.masked for r in masked.collect()} == {1: "to [EMAIL]!", 2: None, 3: "", 4: "no data"}
 
 
+def test_tagger_adds_what_the_patterns_lose(spark):
+    """Made-up cards beside other digits and phone numbers without a plus sign, other ones than in training."""
+    docs = spark.createDataFrame([("mail me@site.org or +44 20 7946 0958 now",), ("from 10.1.2.3",)], "text string")
+    tagger = pii.fit_tagger(docs)
+    texts, spans = pii.made_up_texts(800, seed=77)
+    base = [pii.pattern_spans(t) for t in texts]
+    every = [pii.merged(b, m, t) for b, m, t in zip(base, pii.tagged_spans(tagger, texts), texts, strict=True)]
+    planted = [(i, s) for i, own in enumerate(spans) for s in own]
+    lost = [(i, s) for i, s in planted if s not in base[i]]
+    found = sum(s in every[i] for i, s in lost)
+    assert all(set(b) <= set(e) for b, e in zip(base, every, strict=True))
+    assert len(lost) > 400 and found >= 0.9 * len(lost), (found, len(lost))
+    assert sum(bool(e) for e, own, b in zip(every, spans, base, strict=True) if not own and not b) <= 3
+
+
+def test_tagged_stretches_are_cut_to_exact_spans():
+    card, other = "4111 1111 1111 1111", "5500000000000004"  # public test numbers
+    assert pii.exact_spans("card", 3, 30, f"no {card} {other} 12") == [("card", 3, 22), ("card", 23, 39)]
+    assert pii.exact_spans("card", 0, 16, "4111111111111112") == []
+    assert pii.exact_spans("phone", 6, 12, "at (555) 010-1234, ok") == [("phone", 3, 17)]
+    assert pii.exact_spans("phone", 0, 12, "2021-010-1234") == []
+    assert pii.exact_spans("email", 0, 7, "a@b.org") == [("email", 0, 7)] and pii.exact_spans("ip", 0, 5, "1.2.3") == []
+
+
 def brute_links(texts, threshold=0.8):
     sets = []
     for t in texts:
