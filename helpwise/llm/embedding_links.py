@@ -13,8 +13,9 @@ from helpwise.llm.common import stored
 from helpwise.llm.components import connected_components
 from helpwise.llm.hnsw import SmallWorld
 
-SHARD = 4096  # vectors in one graph
-AUDITED = 64  # queries of a shard whose links are checked against all its vectors
+SHARD = 8192  # vectors in one graph
+TOGETHER = 1024  # queries asked at once
+AUDITED = 64  # of these, queries whose links are checked against all vectors of the graph
 RECALL = 0.98  # share of the audited links that a search must find
 
 
@@ -53,10 +54,9 @@ def links_between(index: SmallWorld, queries: np.ndarray, cosine: float, beam: i
             break
         beam *= 4
     asked, indexed = given or (queries, index.vectors)
-    rows, places = np.nonzero(found)
-    for at in range(0, len(rows), 100_000):  # the bound holds in double precision
-        r, p = rows[at:at + 100_000], places[at:at + 100_000]
-        found[r, p] = exact_cosine(asked[r], indexed[p]) >= cosine
+    for query, own in enumerate(found):  # the bound holds in double precision
+        if len(places := np.flatnonzero(own)):
+            own[places] = exact_cosine(asked[query:query + 1], indexed[places]) >= cosine
     return found
 
 
@@ -65,6 +65,11 @@ def exact_cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(1) / np.sqrt((a * a).sum(1) * (b * b).sum(1))
 
 
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(float)
+    return (vectors / np.sqrt((vectors ** 2).sum(1, keepdims=True))).astype(np.float32)
+
+
 def roots_of(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest position connected to each of `size` positions by the pairs (a, b)."""
     root = np.arange(size)
@@ -78,6 +83,26 @@ def roots_of(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return root
 
 
+def linked_nodes(nodes: np.ndarray, copies: np.ndarray, found: np.ndarray, asking: int) -> pd.DataFrame:
+    """Links and smallest connected node of every linked node.
+
+    `found` tells which of the first nodes (columns) are linked with which later
+    ones (rows, from position `asking`; 0 where a shard is searched for itself).
+    """
+    order = np.argsort(nodes, kind="stable")
+    place = np.argsort(order)
+    links, root, columns = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), found.shape[1]
+    for at in range(0, len(found), 128):
+        rows, b = np.nonzero(found[at:at + 128])
+        a = rows + at + asking
+        links += np.bincount(a, copies[b], len(nodes)).astype(np.int64)
+        if asking:
+            links[:columns] += np.bincount(b, copies[a], columns).astype(np.int64)
+        root = roots_of(len(nodes), root[place[a]], root[place[b]])[root]
+    linked = links > 0
+    return pd.DataFrame({"node": nodes[linked], "links": links[linked], "root": nodes[order][root[place]][linked]})
+
+
 def link_embeddings(vectors: DataFrame, cosine: float = 0.93, vector_id: str = "vec_id", embedding: str = "embedding",
                     group: str = "label") -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
@@ -89,8 +114,9 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.93, vector_id: str = "
     with nothing; a vector without an id keeps a null component.
 
     Equal vectors are compared once and counted as often as they occur.  Each
-    group is dealt into shards, every shard gets a navigable small-world graph,
-    and the vectors of every shard of the group are searched in it.
+    group is dealt into shards and every shard gets a navigable small-world graph.
+    Two shards of a group meet in the graph of one of them, so a task loads a few
+    megabytes at a time however large the group is, and the shards share the work.
     """
     numbers = F.col(embedding).cast("array<double>")
     sound = (numbers.isNotNull() & F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -109,37 +135,31 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.93, vector_id: str = "
         unit /= 2.0 ** np.frexp(np.abs(unit).max(1, keepdims=True))[1]  # keeps squares of extreme components finite
         short = unit.astype(np.float32)
         given = short if (short == unit).all() else unit
-        unit = unit / np.sqrt((unit ** 2).sum(1, keepdims=True))
-        graph = pickle.dumps((own["node"].to_numpy(), own["copies"].to_numpy(), SmallWorld(unit), given))
+        unit = unit_vectors(unit)
+        points = pickle.dumps((own["node"].to_numpy(), own["copies"].to_numpy(), given))
         return pd.DataFrame({"of": own["of"].iloc[:1], "dim": own["dim"].iloc[:1], "shard": own["shard"].iloc[:1],
-                             "graph": [graph]})
+                             "shards": own["shards"].iloc[:1], "points": [points], "graph": [pickle.dumps(SmallWorld(unit))]})
 
     kind = dict(dealt.dtypes)
     graphs = stored(dealt.groupBy("of", "dim", "shard").applyInPandas(
-        build, f"of {kind['of']}, dim int, shard long, graph binary"), "embedding-links")
-    others = graphs.select("of", "dim", F.col("shard").alias("other"), F.col("graph").alias("asking"))
-    pairs = graphs.join(others, ["of", "dim"]).where("shard <= other")
+        build, f"of {kind['of']}, dim int, shard long, shards long, points binary, graph binary"), "embedding-links")
+    # Of two shards, the one that holds the graph alternates, so that all search about equally often.
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))
+    asking = (graphs.select("of", "dim", F.col("shard").alias("other"), F.col("points").alias("asking"), every.alias("shard"))
+              .where("shard = other or (other > shard) = ((other + shard) % 2 = 0)"))
+    pairs = asking.join(graphs, ["of", "dim", "shard"])
 
     def search(own: pd.DataFrame) -> pd.DataFrame:
-        nodes, copies, index, given = pickle.loads(own["graph"].iloc[0])
-        if own["shard"].iloc[0] == own["other"].iloc[0]:
-            found = links_between(index, index.vectors, cosine, given=(given, given))
+        (nodes, copies, given), index = pickle.loads(own["points"].iloc[0]), pickle.loads(own["graph"].iloc[0])
+        alone = own["shard"].iloc[0] == own["other"].iloc[0]
+        more, more_copies, asked = pickle.loads(own["asking"].iloc[0])
+        found = np.concatenate([links_between(index, unit_vectors(part), cosine, given=(part, given))
+                                for part in (asked[at:at + TOGETHER] for at in range(0, len(asked), TOGETHER))])
+        if alone:
             found |= found.T
             np.fill_diagonal(found, False)
-            links = found @ copies
-            a, b = np.nonzero(found)
-        else:
-            more, more_copies, asking, more_given = pickle.loads(own["asking"].iloc[0])
-            found = links_between(index, asking.vectors, cosine, given=(more_given, given))
-            links = np.concatenate([found.T @ more_copies, found @ copies])
-            b, a = np.nonzero(found)
-            b = b + len(nodes)
-            nodes = np.concatenate([nodes, more])
-        rank = np.argsort(nodes, kind="stable")
-        place = np.argsort(rank)
-        root = nodes[rank][roots_of(len(nodes), place[a], place[b])][place]
-        linked = links > 0
-        return pd.DataFrame({"node": nodes[linked], "links": links[linked], "root": root[linked]})
+            return linked_nodes(nodes, copies, found, 0)
+        return linked_nodes(np.concatenate([nodes, more]), np.concatenate([copies, more_copies]), found, len(nodes))
 
     links = stored(pairs.groupBy("of", "dim", "shard", "other").applyInPandas(search, "node long, links long, root long"),
                    "embedding-links")

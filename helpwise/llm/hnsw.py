@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+NUMBERS = 2 ** 23  # components of visited vectors held at once
+
 
 class SmallWorld:
     """Graph over unit vectors; neighbours on layer 0 are twice as many as above.
@@ -98,11 +100,13 @@ class SmallWorld:
         keep = place < width
         incoming = np.full((len(nodes), width), -1, np.int64)
         incoming[np.searchsorted(nodes, target[keep]), place[keep]] = source[keep]
-        ids = np.concatenate([table[nodes], incoming], 1)
-        ids[:, width:][(incoming[:, :, None] == table[nodes][:, None, :]).any(2)] = -1
-        sims = np.einsum("ijk,ik->ij", self.vectors[ids], self.vectors[nodes])
-        sims[ids < 0] = -2
-        table[nodes] = self.select(ids, sims, layer)
+        for at in range(0, len(nodes), step := max(1, NUMBERS // (2 * width * self.vectors.shape[1]))):
+            part, more = nodes[at:at + step], incoming[at:at + step]
+            ids = np.concatenate([table[part], more], 1)
+            ids[:, width:][(more[:, :, None] == table[part][:, None, :]).any(2)] = -1
+            sims = np.einsum("ijk,ik->ij", self.vectors[ids], self.vectors[part])
+            sims[ids < 0] = -2
+            table[part] = self.select(ids, sims, layer)
 
     def beam_search(self, queries: np.ndarray, entry: np.ndarray, layer: int, beam: int):
         """The `beam` closest nodes met from `entry`: (ids, cosines), best first, -1 where fewer were met."""
@@ -145,9 +149,17 @@ class SmallWorld:
         return np.take_along_axis(ids, order, 1), np.take_along_axis(sims, order, 1)
 
     def search(self, queries: np.ndarray, beam: int):
-        """The closest nodes on layer 0, entered through the layers above."""
-        queries = np.ascontiguousarray(queries, np.float32)
-        entry = np.zeros((len(queries), 1), np.int64)
-        for layer in range(self.top, 0, -1):
-            entry = self.beam_search(queries, entry, layer, 1)[0]
-        return self.beam_search(queries, entry, 0, min(beam, len(self.vectors)))
+        """The closest nodes on layer 0, entered through the layers above.
+
+        Wide beams visit many vectors at a time, so fewer queries run together then.
+        """
+        queries, beam = np.ascontiguousarray(queries, np.float32), min(beam, len(self.vectors))
+        visited = max(4, beam // 8) * self.neighbours[0].shape[1] * self.vectors.shape[1]
+        found = []
+        for at in range(0, max(1, len(queries)), step := max(1, NUMBERS // visited)):
+            part = queries[at:at + step]
+            entry = np.zeros((len(part), 1), np.int64)
+            for layer in range(self.top, 0, -1):
+                entry = self.beam_search(part, entry, layer, 1)[0]
+            found.append(self.beam_search(part, entry, 0, beam))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from helpwise.llm import embedding_links, topk
+from helpwise.llm import embedding_links, hnsw, topk
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -111,3 +111,23 @@ def test_pruned_buckets_lose_no_candidate():
         for least in (np.sort(scores)[-5], np.sort(scores)[-200], 1):
             place = bucket.candidates(query, float(np.linalg.norm(query)), least)
             assert set(np.flatnonzero(scores >= least)) <= set(bucket.ids[place])
+
+
+def test_shards_of_a_group_find_the_same_links_in_little_memory(spark, monkeypatch):
+    rows = spark.createDataFrame(some_vectors(), SCHEMA)
+    whole = embedding_links.link_embeddings(rows).orderBy("vec_id").collect()
+    monkeypatch.setattr(embedding_links, "SHARD", 30)
+    monkeypatch.setattr(embedding_links, "TOGETHER", 16)
+    assert embedding_links.link_embeddings(rows).orderBy("vec_id").collect() == whole
+
+
+def test_wide_beams_visit_few_vectors_at_once(monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(1500, 16)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    index, most, search = hnsw.SmallWorld(vectors), [], hnsw.SmallWorld.beam_search
+    whole = index.search(vectors, 256)
+    monkeypatch.setattr(hnsw.SmallWorld, "beam_search", lambda self, queries, *a: most.append(len(queries)) or search(self, queries, *a))
+    monkeypatch.setattr(hnsw, "NUMBERS", 2 ** 20)
+    parts = index.search(vectors, 256)
+    assert max(most) * 32 * 25 * 16 <= 2 ** 20
+    assert all((a == b).all() for a, b in zip(whole, parts, strict=True))
