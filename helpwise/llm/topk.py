@@ -5,11 +5,14 @@ with a k-th best score s so far, a vector x can only compete if its cosine with
 the query reaches s / (|q| |x|).  Per bucket that local threshold decides how to
 prune: a low one leaves only a bound on the vector's length, a high one confines
 the query's strongest coordinates to narrow ranges.  What is left is verified by
-its product, so nothing in the result is approximate.
+its product, so nothing in the result is approximate.  Queries that only length
+prunes share one matrix product for each bucket.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,9 +22,10 @@ from pyspark.sql import functions as F
 from helpwise.llm.common import stored
 
 BUCKET = 2048  # vectors in a bucket
-QUERIES = 512  # queries in a block
+QUERIES = 2048  # queries in a block
+STREAMS = 4  # tasks that share the buckets of a query block
 COORDINATES = 3  # strongest coordinates of a query that prune
-HIGH_COSINE = 0.35  # from this local threshold on, coordinates prune better than length
+HIGH_COSINE = 0.98  # from this local threshold on, coordinates leave so few vectors that a shared product costs more
 
 
 class Bucket:
@@ -65,31 +69,60 @@ class Bucket:
         return np.flatnonzero(hits == len(strongest))
 
 
-def best_of(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k highest scores, ties to the smaller id."""
-    if len(ids) > 4 * k:
-        cut = np.partition(scores, len(scores) - k)[len(scores) - k]
-        keep = scores >= cut
-        ids, scores = ids[keep], scores[keep]
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]
-
-
-def search(bucket: Bucket, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int):
-    """The bucket's best k rows for each query: (query id, id, score) arrays; `least` holds known k-th best scores."""
-    out = []
-    for query_id, query, known in zip(query_ids, queries, least, strict=True):
-        norm = float(np.sqrt((query.astype(float) ** 2).sum()))
-        place = bucket.candidates(query, norm, known)
-        if place is None:
-            continue
-        ids, scores = bucket.ids[place], bucket.vectors[place] @ query
-        keep = (ids != query_id) & (scores >= known)
-        ids, scores = best_of(ids[keep], scores[keep], k)
-        out.append((np.full(len(ids), query_id), ids, scores))
-    if not out:
-        return [np.zeros(0, np.int64)] * 3
-    return [np.concatenate(x) for x in zip(*out, strict=True)]
+class Best:
+    """The k highest scores of each query of a block over all buckets met so far, ties to the smaller id."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+        self.query_ids, self.queries, self.k = query_ids, queries, k
+        self.norms = np.sqrt((queries.astype(float) ** 2).sum(1))
+        self.least = np.full(len(queries), np.iinfo(np.int64).min)  # the k-th best score, once there are k
+        self.found = [np.zeros(0, np.int64)] * 3  # place of the query, id, score
+
+    def meet(self, bucket: Bucket) -> None:
+        reach = self.norms * bucket.norms[0]
+        cosine = np.where(self.least > 0, self.least / np.maximum(reach, 1e-300) * (1 - 1e-9), 0)
+        high = (cosine >= HIGH_COSINE) & (cosine <= 1)
+        for query in np.flatnonzero(high):
+            place = bucket.candidates(self.queries[query], self.norms[query], self.least[query])
+            if place is not None and len(bucket.ids[place]):
+                self.add(np.array([query]), bucket.ids[place], (bucket.vectors[place] @ self.queries[query])[None])
+        low = np.flatnonzero(cosine < HIGH_COSINE)
+        if len(low):
+            needed = (self.least[low] / np.maximum(self.norms[low], 1e-300)).min() * (1 - 1e-9)
+            end = len(bucket.ids) if needed <= 0 else int(np.searchsorted(-bucket.norms, -needed, "right"))
+            # No partial sum exceeds the product of the lengths, so floats of enough digits are exact and much quicker.
+            most = self.norms[low].max() * bucket.norms[0]
+            exact = np.float32 if most < 2 ** 24 else np.float64 if most < 2 ** 53 else np.int64
+            vectors = bucket.vectors[:end].T.astype(exact)
+            for at in range(0, len(low), 256):  # many equal scores would fill the memory otherwise
+                part = low[at:at + 256]
+                self.add(part, bucket.ids[:end], self.queries[part].astype(exact) @ vectors)
+
+    def add(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the scores (queries, ids) that can still be among the best."""
+        bound = self.least[queries]
+        if len(ids) > self.k + 1 and (bound == np.iinfo(np.int64).min).any():
+            # One more than k, since a query's own row does not count.
+            bound = np.maximum(bound, np.partition(scores, len(ids) - self.k - 1, 1)[:, len(ids) - self.k - 1].astype(np.int64))
+        rows, places = np.nonzero(scores >= bound[:, None])
+        new = [queries[rows], ids[places], scores[rows, places].astype(np.int64)]
+        other = new[1] != self.query_ids[new[0]]
+        if not other.any():
+            return
+        touched = np.zeros(len(self.queries), bool)
+        touched[new[0][other]] = True
+        again = touched[self.found[0]]
+        query, vec_id, score = (np.concatenate([old[again], x[other]]) for old, x in zip(self.found, new, strict=True))
+        order = np.lexsort((vec_id, -score, query))
+        query, vec_id, score = query[order], vec_id[order], score[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        self.least[query[rank == self.k - 1]] = score[rank == self.k - 1]
+        keep = rank < self.k
+        self.found = [np.concatenate([old[~again], x[keep]]) for old, x in zip(self.found, (query, vec_id, score), strict=True)]
+
+    def rows(self) -> pd.DataFrame:
+        query, vec_id, score = self.found
+        return pd.DataFrame({"query_id": self.query_ids[query], "vec_id": vec_id, "score": score})
 
 
 def whole_numbers(vectors: DataFrame, scale: int, vector_id: str, embedding: str) -> DataFrame:
@@ -128,9 +161,9 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 20, scale: int = 6
     than k candidates gets them all.  Rows with null id take no part, and repeated
     rows count once.
 
-    Queries travel in blocks and meet every bucket.  A first pass over the
-    longest bucket gives each query a score to beat; the second pass prunes the
-    others with it.
+    Queries travel in blocks.  A few tasks share the buckets of a block, and each
+    takes its own from the longest on and carries the scores to beat along, so it
+    returns no more than k rows a query however many vectors there are.
     """
     rows = whole_numbers(vectors.where(F.col(vector_id).isNotNull()), scale, vector_id, embedding)
     rows = stored(rows.dropDuplicates(["vec_id", "v"]), "top-products")
@@ -149,40 +182,37 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 20, scale: int = 6
     blocks = stored(packed(dealt, "bucket"), "top-products")
     queries = rows.where(is_query(F.col("vec_id"))).withColumn(
         "block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, round(counts["q"] / QUERIES)))))
-    asked = packed(queries, "block").select("dim", F.col("block").alias("asked"), F.col("ids").alias("query_ids"),
-                                            F.col("vectors").alias("queries"))
-    first = blocks.groupBy("dim").agg(F.max_by("block", F.struct("longest", -F.col("block"))).alias("block"))
-    start = run_search(asked.join(blocks.join(first, ["dim", "block"], "left_semi"), "dim"), k)
-    start = stored(start, "top-products")
-    kth = start.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("known"))
-    known = (queries.join(kth, F.col("vec_id") == F.col("query_id"))
-             .groupBy("dim", F.col("block").alias("asked"))
-             .agg(F.collect_list(F.struct("vec_id", "known")).alias("known")))
-    others = blocks.join(first, ["dim", "block"], "left_anti")
-    rest = run_search(asked.join(known, ["dim", "asked"], "left").join(others, "dim"), k)
+    asked = stored(packed(queries, "block"), "top-products")
+    found = run_search(asked, blocks, k)
     ranked = W.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (start.unionByName(rest).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def run_search(pairs: DataFrame, k: int) -> DataFrame:
-    """Search each (query block, bucket) pair: (query_id, vec_id, score)."""
-    known = F.col("known") if "known" in pairs.columns else F.lit(None).cast("array<struct<vec_id:bigint,known:bigint>>")
-    columns = ["dim", "asked", "query_ids", "queries", "ids", "vectors"]
-    # One pair a row, dealt evenly; `pair` keeps each group to a single row.
-    pairs = pairs.select(*columns, known["vec_id"].alias("known_ids"), known["known"].alias("known_scores"),
-                         F.struct("asked", "block").alias("pair"))
-
-    def run(own: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for row in own.itertuples():
-            ids, query_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.query_ids, np.int64)
-            numbers = lambda x, dim=row.dim: np.frombuffer(x, np.int32).astype(np.int64).reshape(-1, dim)
-            beaten = {}
-            if row.known_ids is not None:
-                beaten = {i: int(s) for i, s in zip(row.known_ids, row.known_scores, strict=True) if not pd.isna(s)}
-            least = np.array([beaten.get(i, np.iinfo(np.int64).min) for i in query_ids])
-            found.append(search(Bucket(ids, numbers(row.vectors)), query_ids, numbers(row.queries), least, k))
-        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
-
-    return pairs.groupBy("dim", "pair").applyInPandas(run, "query_id long, vec_id long, score long")
+def run_search(asked: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """Search all buckets for every query block of their dimension: (query_id, vec_id, score), at most k rows a query and stream."""
+    streams = F.explode(F.sequence(F.lit(0), F.lit(STREAMS - 1)))
+    columns = ["dim", "asked", "stream", "longest", "ids", "vectors"]
+    heads = asked.withColumn("asked", F.col("block")).withColumn("stream", streams).withColumn("longest", F.lit(float("inf")))
+    dealt = blocks.withColumn("stream", F.pmod(F.xxhash64("block"), F.lit(STREAMS)).cast("int")).join(
+        F.broadcast(asked.select("dim", F.col("block").alias("asked"))), "dim")
+    # A stream starts with its queries; its buckets follow, longest first.
+    rows = heads.select(*columns).unionByName(dealt.select(*columns))
+    key = ["dim", "asked", "stream"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = None
+        for batch in batches:
+            for row in batch.itertuples():
+                ids, vectors = np.frombuffer(row.ids, np.int64), np.frombuffer(row.vectors, np.int32).reshape(-1, row.dim)
+                if row.longest < np.inf:
+                    best.meet(Bucket(ids, vectors.astype(np.int64)))
+                    continue
+                if best:
+                    yield best.rows()
+                best = Best(ids, vectors.astype(np.int64), k)
+        if best:
+            yield best.rows()
+
+    return rows.repartition(*key).sortWithinPartitions(*key, F.desc("longest")).mapInPandas(
+        run, "query_id long, vec_id long, score long")

@@ -113,6 +113,22 @@ def test_pruned_buckets_lose_no_candidate():
             assert set(np.flatnonzero(scores >= least)) <= set(bucket.ids[place])
 
 
+def test_search_returns_few_rows_however_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BUCKET", 50)
+    sizes, run_search = [], topk.run_search
+
+    def watched(*args):
+        found = run_search(*args)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(topk, "run_search", watched)
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=8).tolist(), 0) for i in range(4000)]
+    found = topk.top_inner_products(spark.createDataFrame(rows, SCHEMA), lambda i: i % 200 == 0, k=5)
+    assert found.count() == 100 and sizes[0] <= 100 * topk.STREAMS
+
+
 def test_shards_of_a_group_find_the_same_links_in_little_memory(spark, monkeypatch):
     rows = spark.createDataFrame(some_vectors(), SCHEMA)
     whole = embedding_links.link_embeddings(rows).orderBy("vec_id").collect()
