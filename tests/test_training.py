@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpwise.models import stages
-from helpwise.plans import tuning
+from helpwise.plans import modeling, tuning
 
 
 def some_rows(spark, count=400):
@@ -54,3 +54,9 @@ def test_equal_grid_points_rank_in_grid_order(spark, tmp_path):
             some_rows(spark, 40).selectExpr("label is_helpful", "x p").write.parquet(f"{tmp_path}/config={config}/fold={fold}")
     board = tuning.leaderboard(spark, str(tmp_path), [{"a": 5}, {"a": 3}]).collect()
     assert [(r.a, r["rank"]) for r in board] == [(5, 1), (3, 2)] and board[0].std_auc_pr == 0
+
+
+def test_vector_norms_need_no_dense_vectors(spark, sf001):
+    few, many = (modeling.tfidf_norm_by_label(spark, sf001, num_features=n).orderBy("is_helpful").collect() for n in (2 ** 16, 2 ** 20))
+    assert [r["rows"] for r in few] == [r["rows"] for r in many] and sum(r["rows"] for r in many) > 1000
+    assert all(a.mean_norm == pytest.approx(b.mean_norm, rel=0.02) for a, b in zip(few, many, strict=True))
