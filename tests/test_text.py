@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from helpwise.functions.text import clean_ascii, clean_punct, clean_words, text_shape_columns, whitespace_pieces, wordlist_columns
+from helpwise.operators.features import add_wordlist_columns
 
 ROWS = [
     (1, "Great product! Visit http://example.com for more", 5),
@@ -61,3 +62,11 @@ def test_whitespace_pieces_counts_edges(spark):
     df = spark.createDataFrame([("",), (None,), (" a b ",), ("a  b",)], "t string")
     got = [r[0] for r in df.select(whitespace_pieces(F.col("t"))).collect()]
     assert got == [1, 1, 4, 2]
+
+
+def test_texts_are_cleaned_once_for_all_wordlist_columns(spark):
+    # Made-up texts with an address and a link.
+    rows = spark.createDataFrame([("So good, mail a@b@shop.com now! See www.shop.com/x",), ("@x.y ok--not bad",), (None,)], "t string")
+    made = add_wordlist_columns(rows, "t").select("cleaned_text", "word_count", "sent_pos", "sent_neg", "sent_score")
+    assert made._jdf.queryExecution().optimizedPlan().toString().count("https?") == 1
+    assert [tuple(r) for r in made.collect()] == [("so good mail now see", 5, 1, 0, 0.2), ("x y ok not bad", 5, 0, 2, -0.4), (None, 0, 0, 0, 0.0)]
