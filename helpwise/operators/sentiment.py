@@ -68,18 +68,19 @@ def score_sentiment(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFra
     if not few:
         raise ValueError("the sentiment lexicon is empty")
     if len(few) > INLINE_ROWS:
-        return add_sentiment(own_strengths(df, text_col, entries), text_col, [F.col(f"_{k}") for k in KINDS]).drop(*[f"_{k}" for k in KINDS])
-    return add_sentiment(df, text_col, [_map({r["token"]: r["valence"] for r in few if r["kind"] == k}) for k in KINDS])
+        return add_sentiment(own_strengths(df, text_col, entries), text_col, {k: F.col(f"_{k}") for k in KINDS}).drop(*[f"_{k}" for k in KINDS])
+    return add_sentiment(df, text_col, {k: {r["token"]: r["valence"] for r in few if r["kind"] == k} for k in KINDS})
 
 
-def add_sentiment(df: DataFrame, text_col: str, strengths: list[Column]) -> DataFrame:
+def add_sentiment(df: DataFrame, text_col: str, strengths: dict[str, Column | dict[str, float]]) -> DataFrame:
     """Add compound in [-1, 1] and pos/neu/neg shares; blank or NULL text gives 0, 0, 1, 0.
 
-    `strengths` are maps from token to value in the order of KINDS.  Each is
-    looked up once per token into an array column; the position rules then only
-    index those arrays.
+    `strengths` holds a map from token to value, as a column or a dict, for each
+    of KINDS that has tokens.  Each is looked up once per token into an array
+    column; the position rules then only index those arrays.
     """
-    val, boost, neg, con = strengths
+    given = [strengths.get(k, {}) for k in KINDS]
+    val, boost, neg, con = (_map(x) if isinstance(x, dict) else x for x in given)
     raw = F.coalesce(F.col(text_col), F.lit(""))
     d = df.withColumn("_raw", raw)
     d = d.withColumn("_toks", tokens(F.col("_raw")))
