@@ -70,3 +70,17 @@ def test_texts_are_cleaned_once_for_all_wordlist_columns(spark):
     made = add_wordlist_columns(rows, "t").select("cleaned_text", "word_count", "sent_pos", "sent_neg", "sent_score")
     assert made._jdf.queryExecution().optimizedPlan().toString().count("https?") == 1
     assert [tuple(r) for r in made.collect()] == [("so good mail now see", 5, 1, 0, 0.2), ("x y ok not bad", 5, 0, 2, -0.4), (None, 0, 0, 0, 0.0)]
+
+
+def test_words_are_split_and_looked_up_once_for_all_wordlist_columns(spark):
+    made = add_wordlist_columns(spark.createDataFrame([("good, good and bad",)], "t string"), "t").drop("t")
+    plan = made._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_intersect") == 2 and plan.count("split(") == 1
+    assert made.first()[1:] == (4, 17, 4.25, 0, 1, 1, 0.0)
+
+
+def test_marks_of_any_kind_are_cleaned_alone_and_together(spark):
+    # Made-up texts, one for each kind of markup.
+    texts = ["See HTTP://x.y/z it", "see WWW.x.y it", "see a@b.c it", "see <B>it", "see www.x.y <i>it a@b.c", "see @ it", "see < it"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r[0] for r in rows.select(clean_words(F.col("t"))).collect()} == {"see it"}
