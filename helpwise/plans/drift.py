@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_words, wordlist_columns
 from ..operators.drift import drift_figures, value_counts_of_sides
-from ..operators.features import basic_columns, temporal_columns
+from ..operators.features import add_wordlist_columns, basic_columns, temporal_columns
 from ..session import new_work_dir
 from ..sources.tables import typed_reviews
 from ..streaming.ingest import kept_rows
@@ -20,10 +19,8 @@ IDS = ["user_id", "product_id"]
 
 def watched_columns(rows: DataFrame) -> DataFrame:
     """The watched model inputs of typed review rows."""
-    text = F.col("review_text")
-    cleaned = F.col("_cleaned")  # a column of its own, so that each text is cleaned once
-    made = basic_columns(text, F.col("star_rating")) | wordlist_columns(text, cleaned=cleaned) | temporal_columns(F.col("ts"))
-    return rows.select("*", clean_words(text).alias("_cleaned")).select(*[made[c].alias(c) if c in made else F.col(c) for c in [*NUMBERS, *IDS]])
+    made = basic_columns(F.col("review_text"), F.col("star_rating")) | temporal_columns(F.col("ts"))
+    return add_wordlist_columns(rows, "review_text").select(*[made[c].alias(c) if c in made else F.col(c) for c in [*NUMBERS, *IDS]])
 
 
 def compare_reviews(base: DataFrame, arrivals: DataFrame, folder: str) -> DataFrame:
