@@ -21,6 +21,11 @@ def test_cut_trees_equal_a_shorter_fit(spark):
     assert scores[0] == scores[1] and cut.getNumTrees == 4
 
 
+def test_few_rows_grow_trees_in_few_tasks(spark):
+    tasks = [stages.in_few_tasks(spark.range(0, n, 1, 16), stages.ROWS_IN_TASK).rdd.getNumPartitions() for n in (0, 40_000, 140_000)]
+    assert tasks == [1, 1, 3] and tuning.ROWS_IN_TASK >= stages.ROWS_IN_TASK
+
+
 def test_stored_features_name_no_single_feature(spark):
     rows = some_rows(spark)
     pipe = stages.logreg_pipeline(["x"], "text", "label", "w", num_features=64, min_doc_freq=1, max_iter=5)
