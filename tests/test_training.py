@@ -37,6 +37,19 @@ def test_stored_features_name_no_single_feature(spark):
     assert both[0] == pytest.approx(both[1], rel=1e-6)
 
 
+def test_each_text_is_read_once_to_fit(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    pipe = stages.logreg_pipeline(["x"], "text", "label", "w", num_features=64, min_doc_freq=1, max_iter=2)
+    stages.fit_on_stored(pipe, some_rows(spark).withColumn("text", counted("text")), ["label", "w"])
+    assert read.value == 400
+
+
 def test_grids_rank_every_point_and_save_the_best(spark, sf001, tmp_path):
     grid = [{"num_leaves": 4, "learning_rate": 0.1}, {"num_leaves": 8, "learning_rate": 0.1}]
     board = tuning.tune_gbt_grid(spark, sf001, str(tmp_path / "gbt"), k=2, grid=grid, max_iter=4).collect()
